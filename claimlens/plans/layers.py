@@ -56,3 +56,9 @@ class Layers:
 
     def merchant_integrity(self) -> DataFrame:
         return fusion.merchant_integrity(self.ledger, self.t)
+
+
+def evidence_of(lay: Layers):
+    """Per-claimant evidence flags over the layers of one root."""
+    from claimlens.operators import evidence
+    return evidence.claimant_evidence(lay.identities, lay.ledger, lay.ledger_with_merchant, lay.logs, lay.t)
