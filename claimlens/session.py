@@ -16,13 +16,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  **conf: str) -> SparkSession:
     """A session with the recommended settings, for command-line runs and tests."""
     builder = SparkSession.builder.master(master).appName("claimlens")
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+    settings = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
+                "spark.driver.memory": driver_memory, **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
