@@ -1,7 +1,10 @@
-"""The staged silver tables of one data root, built once and shared by the jobs.
+"""The staged silver tables of one data root, built once and shared by a job.
 
-Jobs over the same root reuse one staging plan, so a job that needs the
-staged ledger twice reads and cleans it once per action.
+Staging parses JSON and text, so it is the costly part of every job.  Each
+staged table is written once as typed Parquet into the job's work folder
+(or read from an existing silver folder) and read back, so a job that uses
+the staged ledger in eight detectors cleans it once, and later filters and
+projections reach a Parquet scan instead of re-running the parser.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
 from claimlens.operators import fusion, marts, scoring, staging
+from claimlens.session import run_folder
 from claimlens.sources import RawTables
 
 
@@ -25,26 +29,38 @@ class Layers:
     root: str
     as_of: dt.datetime = DEFAULT_AS_OF
     t: Thresholds = DEFAULT
+    silver: str | None = None
 
     @cached_property
     def raw(self) -> RawTables:
         return RawTables(self.spark, self.root)
 
     @cached_property
-    def identities(self) -> DataFrame:
-        return staging.stage_identities(self.raw.identities, self.t)
+    def _folder(self) -> str:
+        return self.silver or run_folder(self.spark, "silver")
+
+    def _stored(self, name: str, build) -> DataFrame:
+        path = f"{self._folder}/{name}"
+        if self.silver is None:
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        return staging.stage_ledger(self.raw.ledger, self.t)
+    def identities(self) -> DataFrame:
+        return self._stored("stage_identities", lambda: staging.stage_identities(self.raw.identities, self.t))
 
     @cached_property
     def ledger_with_merchant(self) -> DataFrame:
-        return staging.stage_ledger(self.raw.ledger, self.t, keep=("merchant_name",))
+        return self._stored("stage_ledger_merchant",
+                            lambda: staging.stage_ledger(self.raw.ledger, self.t, keep=("merchant_name",)))
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self.ledger_with_merchant.select(*staging.LEDGER_OUTPUT)
 
     @cached_property
     def logs(self) -> DataFrame:
-        return staging.stage_logs(self.raw.web_logs)
+        return self._stored("stage_logs", lambda: staging.stage_logs(self.raw.web_logs))
 
     @cached_property
     def scores(self) -> DataFrame:

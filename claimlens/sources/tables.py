@@ -24,8 +24,18 @@ WEB_LOG_COLUMNS = ("file_name", "line_no", "received_at", "value")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet dataset ``name`` under the data root."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """The Parquet dataset ``name`` under the data root.
+
+    Row-level cleaning and parsing are CPU-bound, so a table that scans into
+    fewer splits than the session has task slots (a small file, or one
+    written as a single row group) is spread round-robin over all slots.  A
+    large table scans into many splits and is read as it is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 @dataclass(frozen=True)
