@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, SCRIPTED_BROWSERS, Thresholds
 from claimlens.functions import clean, digits_only, ledger_amount, sin_digits, trim_spaces
+from claimlens.operators.staging import staged_ctes
 from claimlens.sources.tables import LEDGER_COLUMNS
 
 # Street suffixes folded to their short form in a building key: long form, short form.
@@ -280,3 +281,164 @@ def watchlist_sessions(identities: DataFrame, logs: DataFrame, watchlist: DataFr
     return hits.select("session_id", "app_id", "ip_address", "device_id", "event_timestamp",
                        _sorted_entries(F.col("__app_entries"), F.col("__ip_entries"),
                                        F.col("__device_entries")).alias("matched_entries"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each detector returns.
+
+_BUILDING_SQL = r"""
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    regexp_replace(regexp_replace(rest, '\.', '', 'g'), '\s+', ' ', 'g'), '^ | $', '', 'g'),
+    '\bSTREET$', 'ST'), '\bAVENUE$', 'AVE'), '\bROAD$', 'RD'), '\bDRIVE$', 'DR'), '\bPARKWAY$', 'PKWY'),
+    '\bCRESCENT$', 'CRES')"""
+
+ADDRESSES_CTE = rf""",
+addr_parts AS (
+  SELECT app_id, street_address, postal_code, last_name,
+         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s*-\s*(.+)')
+                THEN regexp_extract(street_address, '^([0-9]+)\s*-\s*(.+)$', 1)
+              WHEN regexp_full_match(street_address, 'UNIT\s+([0-9]+)\s*,\s*(.+)')
+                THEN regexp_extract(street_address, '^UNIT\s+([0-9]+)\s*,\s*(.+)$', 1)
+              WHEN regexp_full_match(street_address, '(.+?)\s+APT\s+([0-9]+)')
+                THEN regexp_extract(street_address, '^(.+?)\s+APT\s+([0-9]+)$', 2) END AS unit,
+         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s*-\s*(.+)')
+                THEN regexp_extract(street_address, '^([0-9]+)\s*-\s*(.+)$', 2)
+              WHEN regexp_full_match(street_address, 'UNIT\s+([0-9]+)\s*,\s*(.+)')
+                THEN regexp_extract(street_address, '^UNIT\s+([0-9]+)\s*,\s*(.+)$', 2)
+              WHEN regexp_full_match(street_address, '(.+?)\s+APT\s+([0-9]+)')
+                THEN regexp_extract(street_address, '^(.+?)\s+APT\s+([0-9]+)$', 1)
+              ELSE street_address END AS rest
+  FROM stage_identities),
+canonical_addresses AS (
+  SELECT app_id, street_address, postal_code, last_name, unit, {_BUILDING_SQL} AS building,
+         CASE WHEN street_address IS NOT NULL AND postal_code IS NOT NULL
+              THEN {_BUILDING_SQL} || '|' || regexp_replace(postal_code, '\s', '', 'g') END AS building_key
+  FROM addr_parts),
+building_rings AS (
+  SELECT building_key, count(DISTINCT app_id) AS claimants, count(DISTINCT unit) AS units,
+         count(DISTINCT CASE WHEN upper(trim(last_name, ' ')) <> '' THEN upper(trim(last_name, ' ')) END) AS surnames,
+         count(DISTINCT app_id) > 10 AS is_ring
+  FROM canonical_addresses WHERE building_key IS NOT NULL GROUP BY 1),
+ring_claimants AS (
+  SELECT DISTINCT a.app_id FROM canonical_addresses a JOIN building_rings r ON a.building_key = r.building_key
+  WHERE r.is_ring AND a.app_id IS NOT NULL)"""
+
+CANONICAL_ADDRESSES_SQL = staged_ctes() + ADDRESSES_CTE + "\nSELECT * FROM canonical_addresses"
+BUILDING_RINGS_SQL = staged_ctes() + ADDRESSES_CTE + "\nSELECT * FROM building_rings"
+
+SYNTHETIC_CTE = r""",
+sin_pairs AS (
+  SELECT DISTINCT app_id, regexp_replace(sin_hash, '[^0-9]', '', 'g') AS sin_digits FROM stage_identities
+  WHERE app_id IS NOT NULL AND length(regexp_replace(sin_hash, '[^0-9]', '', 'g')) = 9),
+sin_holders AS (SELECT sin_digits, count(*) AS sin_holders FROM sin_pairs GROUP BY 1),
+chosen AS (
+  SELECT p.app_id, min(p.sin_digits) AS sin_digits FROM sin_pairs p JOIN sin_holders h USING (sin_digits)
+  WHERE h.sin_holders > 1 OR p.sin_digits LIKE '999%' GROUP BY 1),
+spend AS (SELECT app_id, count(*) AS payments, sum(amount) AS total_spend,
+                 count(*) FILTER (WHERE is_manual_entry_risk) AS manual FROM stage_ledger GROUP BY 1),
+synthetic_identities AS (
+  SELECT c.app_id, c.sin_digits, h.sin_holders, c.sin_digits LIKE '999%' AS is_999_prefix,
+         coalesce(s.payments, 0) AS payments, CAST(coalesce(s.total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
+         CASE WHEN coalesce(s.payments, 0) > 0 THEN s.manual / s.payments END AS manual_share
+  FROM chosen c JOIN sin_holders h ON c.sin_digits = h.sin_digits LEFT JOIN spend s ON c.app_id = s.app_id)"""
+
+SYNTHETIC_IDENTITIES_SQL = staged_ctes() + SYNTHETIC_CTE + "\nSELECT * FROM synthetic_identities"
+
+BOT_SIGNALS_CTE = r""",
+bot_rows AS (SELECT * FROM stage_logs WHERE app_id IS NOT NULL),
+shared_ips AS (
+  SELECT ip_address FROM bot_rows WHERE is_proxy AND ip_address IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT app_id) > 5),
+ring_devices AS (
+  SELECT device_id FROM bot_rows WHERE device_id IS NOT NULL GROUP BY 1
+  HAVING count(DISTINCT app_id) > 5 AND 2 * count(*) FILTER (WHERE coalesce(is_proxy, false)) > count(*)),
+bot_signals AS (
+  SELECT app_id, count(*) AS sessions,
+         coalesce(bool_or(is_proxy AND ip_address IN (SELECT ip_address FROM shared_ips)), false) AS shared_proxy_ip,
+         coalesce(bool_or(device_id IN (SELECT device_id FROM ring_devices)), false) AS ring_device,
+         coalesce(bool_or(browser IN ('Python-Requests', 'PostmanRuntime')), false) AS scripted_client,
+         coalesce(bool_or(seconds_on_page >= 0 AND seconds_on_page < 5), false) AS fast_dwell
+  FROM bot_rows GROUP BY 1)"""
+
+BOT_SIGNALS_SQL = staged_ctes() + BOT_SIGNALS_CTE + """
+SELECT *, ring_device OR shared_proxy_ip OR scripted_client AS is_bot FROM bot_signals"""
+
+STRUCTURING_CTE = """,
+structuring AS (
+  SELECT app_id, count(*) AS payments,
+         count(*) FILTER (WHERE amount >= 5000 AND amount < 10000) AS band_payments,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount >= 5000 AND amount < 10000), 0) AS DECIMAL(28,2)) AS band_amount,
+         count(*) FILTER (WHERE amount >= 5000 AND amount < 10000) / count(*) AS band_share,
+         count(*) FILTER (WHERE is_suspicious_round_amount) AS round_payments,
+         count(*) FILTER (WHERE amount >= 5000 AND amount < 10000) >= 2 AS is_structuring
+  FROM stage_ledger WHERE app_id IS NOT NULL GROUP BY 1)"""
+
+STRUCTURING_SQL = staged_ctes() + STRUCTURING_CTE + "\nSELECT * FROM structuring"
+
+_RAW_LEDGER_COLUMNS = "txn_id, app_id, txn_time, amount, merchant_name, merchant_cat, mcc_code, entry_mode, status"
+
+DOUBLE_BILLING_SQL = rf"""
+SELECT {_RAW_LEDGER_COLUMNS}, count(*) AS copies,
+       CAST((count(*) - 1) * CASE WHEN regexp_full_match(amount, '-?[0-9]+(\.[0-9]{{1,2}})?')
+                                  THEN try_cast(amount AS DECIMAL(18,2)) END AS DECIMAL(28,2)) AS excess_amount
+FROM ledger GROUP BY ALL HAVING count(*) > 1
+"""
+
+DEDUP_LEDGER_SQL = f"SELECT DISTINCT {_RAW_LEDGER_COLUMNS} FROM ledger"
+
+FUNNELLING_CTE = """,
+funnel_rows AS (
+  SELECT upper(trim(l.merchant_name, ' ')) AS merchant_name, r.app_id IS NOT NULL AS cohort
+  FROM stage_ledger_m l
+  LEFT JOIN ring_claimants r ON l.app_id = r.app_id
+  WHERE l.merchant_name IS NOT NULL),
+funnel_overall AS (SELECT count(*) FILTER (WHERE cohort) / count(*) AS p FROM funnel_rows),
+provider_funnelling AS (
+  SELECT merchant_name, count(*) AS payments, count(*) FILTER (WHERE cohort) AS cohort_payments,
+         count(*) FILTER (WHERE cohort) / count(*) AS cohort_share,
+         CASE WHEN (SELECT p FROM funnel_overall) > 0
+              THEN (count(*) FILTER (WHERE cohort) / count(*)) / (SELECT p FROM funnel_overall) END AS lift
+  FROM funnel_rows GROUP BY 1)"""
+
+PROVIDER_FUNNELLING_SQL = staged_ctes() + ADDRESSES_CTE + FUNNELLING_CTE + """
+SELECT *, coalesce(lift > 3 AND payments > 5, false) AS is_funnelling FROM provider_funnelling"""
+
+
+def _watch_entries_cte() -> str:
+    return r""",
+entries AS (
+  SELECT entry_id, upper(trim(list_type, ' ')) AS list_type,
+         CASE WHEN list_type = 'POSTAL_CODE' THEN regexp_replace(upper(trim(pattern, ' ')), '\s', '', 'g')
+              ELSE upper(trim(pattern, ' ')) END AS pattern
+  FROM watchlist WHERE active AND pattern IS NOT NULL),
+app_matches AS (
+  SELECT i.app_id, e.entry_id FROM stage_identities i JOIN entries e
+    ON (e.list_type = 'POSTAL_CODE' AND regexp_replace(i.postal_code, '\s', '', 'g') = e.pattern)
+    OR (e.list_type = 'SIN_PREFIX' AND starts_with(regexp_replace(i.sin_hash, '[^0-9]', '', 'g'), e.pattern))
+  WHERE i.app_id IS NOT NULL)"""
+
+
+WATCHLIST_PAYMENTS_SQL = staged_ctes() + _watch_entries_cte() + """,
+pay AS (SELECT *, upper(trim(merchant_name, ' ')) AS merchant, row_number() OVER () AS rid FROM stage_ledger_m),
+hits AS (
+  SELECT p.rid, a.entry_id FROM pay p JOIN app_matches a ON p.app_id = a.app_id
+  UNION ALL
+  SELECT p.rid, e.entry_id FROM pay p JOIN entries e ON e.list_type = 'MERCHANT' AND p.merchant = e.pattern)
+SELECT p.transaction_id, p.app_id, p.transaction_at, p.amount,
+       list_sort(list_distinct(list(h.entry_id))) AS matched_entries
+FROM pay p JOIN hits h ON p.rid = h.rid
+GROUP BY p.rid, p.transaction_id, p.app_id, p.transaction_at, p.amount
+"""
+
+WATCHLIST_SESSIONS_SQL = staged_ctes() + _watch_entries_cte() + """,
+sess AS (SELECT *, row_number() OVER () AS rid FROM stage_logs),
+hits AS (
+  SELECT s.rid, a.entry_id FROM sess s JOIN app_matches a ON upper(trim(s.app_id, ' ')) = a.app_id
+  UNION ALL
+  SELECT s.rid, e.entry_id FROM sess s JOIN entries e
+    ON (e.list_type = 'IP' AND upper(trim(s.ip_address, ' ')) = e.pattern)
+    OR (e.list_type = 'DEVICE' AND upper(trim(s.device_id, ' ')) = e.pattern))
+SELECT s.session_id, s.app_id, s.ip_address, s.device_id, s.event_timestamp,
+       list_sort(list_distinct(list(h.entry_id))) AS matched_entries
+FROM sess s JOIN hits h ON s.rid = h.rid
+GROUP BY s.rid, s.session_id, s.app_id, s.ip_address, s.device_id, s.event_timestamp
+"""

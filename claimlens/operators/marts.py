@@ -160,9 +160,10 @@ SELECT *, CASE WHEN browser = 'Python-Requests' THEN 1 ELSE 0 END AS is_bot_tool
 """
 
 
-def _provider_status_sql(exposure: str) -> str:
+def provider_status_sql(exposure: str, prefix: str = _SCORED) -> str:
+    """Provider status SQL over a WITH-prefix that defines stage_ledger and claimant_scores."""
     dollars = "lifetime" if exposure == "lifetime" else "amount"
-    return _SCORED + f""",
+    return prefix + f""",
 r AS (SELECT p.merchant_category, p.mcc_code, p.app_id, p.amount, s.total_claimed_amount AS lifetime,
              s.total_risk_score, s.risk_tier IN ('HIGH', 'CRITICAL') AS high
       FROM stage_ledger p LEFT JOIN claimant_scores s ON p.app_id = s.app_id),
@@ -187,8 +188,8 @@ FROM m
 """
 
 
-PROVIDER_STATUS_SQL = _provider_status_sql("lifetime")
-PROVIDER_STATUS_ATTRIBUTED_SQL = _provider_status_sql("attributed")
+PROVIDER_STATUS_SQL = provider_status_sql("lifetime")
+PROVIDER_STATUS_ATTRIBUTED_SQL = provider_status_sql("attributed")
 
 CHECK_PROVIDER_KEY_UNIQUE_SQL = f"""
 SELECT provider_key, count(*) AS n_rows FROM ({PROVIDER_STATUS_SQL}) ps
@@ -234,9 +235,10 @@ DAILY_VELOCITY_SQL = _daily_velocity_sql("lifetime")
 DAILY_VELOCITY_ATTRIBUTED_SQL = _daily_velocity_sql("attributed")
 
 
-def _fraud_exposure_sql(exposure: str, scores_cte: str = SCORES_CTE) -> str:
+def fraud_exposure_sql(exposure: str, prefix: str = _SCORED) -> str:
+    """Daily exposure SQL over a WITH-prefix that defines the staged tables and claimant_scores."""
     dollars = "total_claimed_amount" if exposure == "lifetime" else "amount"
-    return staged_ctes() + scores_cte + f""",
+    return prefix + f""",
 act AS (SELECT app_id, CAST(CAST(transaction_at AS DATE) AS TIMESTAMP) AS event_date, amount FROM stage_ledger
         UNION ALL
         SELECT app_id, CAST(CAST(event_timestamp AS DATE) AS TIMESTAMP), NULL FROM stage_logs),
@@ -253,5 +255,5 @@ FROM r GROUP BY 1, 2 ORDER BY 1 DESC, 2 DESC
 """
 
 
-FRAUD_EXPOSURE_SQL = _fraud_exposure_sql("lifetime")
-FRAUD_EXPOSURE_ATTRIBUTED_SQL = _fraud_exposure_sql("attributed")
+FRAUD_EXPOSURE_SQL = fraud_exposure_sql("lifetime")
+FRAUD_EXPOSURE_ATTRIBUTED_SQL = fraud_exposure_sql("attributed")

@@ -103,3 +103,26 @@ def repair_logs(web_logs: DataFrame) -> DataFrame:
         F.when(F.col("seconds_on_page") >= 0, F.col("seconds_on_page")).alias("seconds_on_page"),
         "request_path", "response_code", "event_timestamp",
     )
+
+
+# Reference SQL (DuckDB dialect) for the repaired ledger.
+REPAIR_LEDGER_SQL = r"""
+WITH rows AS (SELECT DISTINCT * FROM ledger),
+typed AS (
+  SELECT upper(trim(txn_id, ' ')) AS transaction_id, upper(trim(app_id, ' ')) AS app_id,
+         CASE WHEN regexp_full_match(txn_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_cast(replace(txn_time, 'T', ' ') AS TIMESTAMP) END AS transaction_at,
+         replace(regexp_replace(amount, '^(-?)\$', '\1'), ',', '') AS amount_text,
+         upper(trim(merchant_name, ' ')) AS merchant_name, upper(trim(merchant_cat, ' ')) AS merchant_category,
+         regexp_replace(mcc_code, '[''\s]', '', 'g') AS mcc,
+         upper(trim(entry_mode, ' ')) AS entry_mode, lower(trim(status, ' ')) AS status
+  FROM rows),
+amounts AS (
+  SELECT *, CASE WHEN regexp_full_match(amount_text, '-?[0-9]+(\.[0-9]{1,2})?')
+                 THEN try_cast(amount_text AS DECIMAL(18,2)) END AS amount
+  FROM typed)
+SELECT transaction_id, app_id, transaction_at, amount, merchant_name, merchant_category,
+       CASE WHEN regexp_full_match(mcc, '[0-9]{4}') THEN mcc END AS mcc_code, entry_mode, status,
+       amount = 0 AS is_zero_amount, amount >= 99999.99 AS is_extreme_amount, amount < 0 AS is_reversal
+FROM amounts
+"""

@@ -137,3 +137,88 @@ def siu_tier_backtest(scores: DataFrame, siu_cases: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("__confirmed"), F.lit(False))).alias("confirmed"))
     return g.withColumn("confirm_rate", F.when(F.col("investigated") > 0,
                                                F.col("confirmed") / F.col("investigated")).cast("double"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the reports.
+
+def _scored() -> str:
+    from claimlens.operators.scoring import SCORES_CTE
+    from claimlens.operators.staging import staged_ctes
+    return staged_ctes() + SCORES_CTE
+
+
+def _half_up_6(num: str, den: str) -> str:
+    """num / den rounded half away from zero to 6 places, for a decimal num with 2 places and an integer den."""
+    cents = f"CAST(({num}) * 100 AS HUGEINT)"
+    return (f"CASE WHEN ({den}) > 0 THEN CAST(sign({cents}) * ((2 * abs({cents}) * 10000 + ({den})) // (2 * ({den}))) "
+            f"AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) END")
+
+
+IP_EXPOSURE_SQL = _scored() + """,
+rows AS (SELECT * FROM stage_logs WHERE ip_address IS NOT NULL),
+ev AS (SELECT ip_address, count(*) AS events FROM rows GROUP BY 1),
+pairs AS (SELECT DISTINCT ip_address, app_id FROM rows WHERE app_id IS NOT NULL),
+per_ip AS (SELECT p.ip_address, count(*) AS claimants, count(s.app_id) AS scored_claimants,
+                  sum(s.total_claimed_amount) AS dollars
+           FROM pairs p LEFT JOIN claimant_scores s ON p.app_id = s.app_id GROUP BY 1)
+SELECT ev.ip_address, ev.events, coalesce(per_ip.claimants, 0) AS claimants,
+       coalesce(per_ip.scored_claimants, 0) AS scored_claimants,
+       CAST(coalesce(per_ip.dollars, 0) AS DECIMAL(28,2)) AS dollars
+FROM ev LEFT JOIN per_ip ON ev.ip_address = per_ip.ip_address
+"""
+
+CATEGORY_SEVERITY_SQL = _scored() + f""",
+g AS (SELECT merchant_category, count(*) AS payments, count(DISTINCT app_id) AS claimants,
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS dollars, count(amount) AS priced
+      FROM stage_ledger GROUP BY 1)
+SELECT merchant_category, payments, claimants, dollars,
+       {_half_up_6('dollars', 'priced')} AS mean_per_payment,
+       {_half_up_6('dollars', 'claimants')} AS mean_per_claimant
+FROM g ORDER BY dollars DESC, merchant_category ASC
+"""
+
+EXPOSURE_SUMMARY_SQL = _scored() + """,
+tiers AS (SELECT risk_tier, count(*) AS claimants, CAST(coalesce(sum(total_claimed_amount), 0) AS DECIMAL(28,2)) AS total_dollars
+          FROM claimant_scores GROUP BY 1
+          UNION ALL
+          SELECT 'ALL', count(*), CAST(coalesce(sum(total_claimed_amount), 0) AS DECIMAL(28,2)) FROM claimant_scores)
+SELECT risk_tier, claimants, total_dollars,
+       CASE WHEN (SELECT total_dollars FROM tiers WHERE risk_tier = 'ALL') <> 0
+            THEN CAST(total_dollars AS DOUBLE) / CAST((SELECT total_dollars FROM tiers WHERE risk_tier = 'ALL') AS DOUBLE)
+       END AS share_of_dollars
+FROM tiers
+"""
+
+WHALE_CONCENTRATION_SQL = _scored() + """,
+rows AS (SELECT app_id, total_claimed_amount FROM claimant_scores WHERE app_id IS NOT NULL),
+ranked AS (SELECT app_id, total_claimed_amount,
+                  row_number() OVER (ORDER BY total_claimed_amount DESC NULLS LAST, app_id ASC) AS rank,
+                  sum(coalesce(total_claimed_amount, 0)) OVER (ORDER BY total_claimed_amount DESC NULLS LAST, app_id ASC
+                                                              ROWS UNBOUNDED PRECEDING) AS running
+           FROM rows)
+SELECT CAST(rank AS INTEGER) AS rank, app_id, total_claimed_amount,
+       CASE WHEN (SELECT sum(total_claimed_amount) FROM rows) <> 0
+            THEN CAST(running AS DOUBLE) / CAST((SELECT sum(total_claimed_amount) FROM rows) AS DOUBLE) END
+         AS cumulative_share
+FROM ranked WHERE rank <= ceil(0.01 * (SELECT count(*) FROM rows))
+"""
+
+CLAIMANT_360_SQL = _scored() + """,
+cases AS (SELECT upper(trim(app_id, ' ')) AS app_id, outcome FROM siu_cases),
+ids AS (SELECT app_id FROM stage_identities UNION SELECT app_id FROM stage_ledger
+        UNION SELECT app_id FROM stage_logs UNION SELECT app_id FROM cases),
+i AS (SELECT app_id, count(*) AS n FROM stage_identities GROUP BY 1),
+p AS (SELECT app_id, count(*) AS n, sum(amount) AS amt, min(transaction_at) AS lo, max(transaction_at) AS hi
+      FROM stage_ledger GROUP BY 1),
+l AS (SELECT app_id, count(*) AS n, count(DISTINCT device_id) AS dev, count(DISTINCT ip_address) AS ip,
+             min(event_timestamp) AS lo, max(event_timestamp) AS hi FROM stage_logs GROUP BY 1),
+c AS (SELECT app_id, count(*) AS n, count(*) FILTER (WHERE outcome = 'CONFIRMED_FRAUD') AS conf FROM cases GROUP BY 1)
+SELECT ids.app_id, coalesce(i.n, 0) AS identity_rows, coalesce(p.n, 0) AS payments,
+       CAST(p.amt AS DECIMAL(28,2)) AS total_claimed_amount, coalesce(l.n, 0) AS log_events,
+       coalesce(l.dev, 0) AS distinct_devices, coalesce(l.ip, 0) AS distinct_ips,
+       least(p.lo, l.lo) AS first_seen, greatest(p.hi, l.hi) AS last_seen,
+       coalesce(c.n, 0) AS siu_cases, coalesce(c.conf, 0) AS confirmed_fraud_cases
+FROM ids LEFT JOIN i ON ids.app_id = i.app_id LEFT JOIN p ON ids.app_id = p.app_id
+LEFT JOIN l ON ids.app_id = l.app_id LEFT JOIN c ON ids.app_id = c.app_id
+WHERE ids.app_id IS NOT NULL
+"""

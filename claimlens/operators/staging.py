@@ -256,8 +256,17 @@ FROM fields
 """
 
 
+STAGE_LEDGER_MERCHANT_SQL = STAGE_LEDGER_SQL.replace(
+    "lower(trim(status, ' ')) AS status\n  FROM ledger)",
+    "lower(trim(status, ' ')) AS status,\n         merchant_name\n  FROM ledger)")
+
+
 def staged_ctes() -> str:
-    """A WITH clause naming the three staged tables, for reference SQL of later jobs."""
+    """A WITH clause naming the staged tables, for reference SQL of later jobs.
+
+    ``stage_ledger_m`` is the staged ledger with the raw merchant name.
+    """
     return (f"WITH stage_identities AS ({STAGE_IDENTITIES_SQL}),\n"
             f"stage_ledger AS ({STAGE_LEDGER_SQL}),\n"
+            f"stage_ledger_m AS ({STAGE_LEDGER_MERCHANT_SQL}),\n"
             f"stage_logs AS ({STAGE_LOGS_SQL})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import clean
+from claimlens.operators.staging import staged_ctes
 
 FACT_COLUMNS = (
     "transaction_id", "app_id", "transaction_at", "date_key", "amount", "clinic_name", "claimant_valid_from",
@@ -130,3 +131,41 @@ def date_dim(ledger: DataFrame, logs: DataFrame) -> DataFrame:
     return cal.select(date_key(F.col("calendar_date")).alias("date_key"), "calendar_date",
                       F.year("calendar_date").alias("year"), F.month("calendar_date").alias("month"),
                       dow.alias("day_of_week"), (dow >= 6).alias("is_weekend"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the dimensions.
+
+CLINIC_DIM_SQL = staged_ctes() + """,
+rows AS (SELECT upper(trim(merchant_name, ' ')) AS clinic_name, merchant_category, mcc_code, transaction_at
+         FROM stage_ledger_m WHERE merchant_name IS NOT NULL),
+cat AS (SELECT clinic_name, arg_min(merchant_category, k) AS merchant_category FROM (
+          SELECT clinic_name, merchant_category, struct_pack(n := -count(*), v := merchant_category) AS k
+          FROM rows WHERE merchant_category IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+mcc AS (SELECT clinic_name, arg_min(mcc_code, k) AS mcc_code FROM (
+          SELECT clinic_name, mcc_code, struct_pack(n := -count(*), v := mcc_code) AS k
+          FROM rows WHERE mcc_code IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+base AS (SELECT clinic_name, count(*) AS payments, min(transaction_at) AS first_payment_at,
+                max(transaction_at) AS last_payment_at FROM rows GROUP BY 1)
+SELECT base.clinic_name, cat.merchant_category, mcc.mcc_code, payments, first_payment_at, last_payment_at
+FROM base LEFT JOIN cat ON base.clinic_name = cat.clinic_name LEFT JOIN mcc ON base.clinic_name = mcc.clinic_name
+"""
+
+DEVICE_DIM_SQL = staged_ctes() + """
+SELECT device_id, count(DISTINCT app_id) AS claimants, count(DISTINCT ip_address) AS ip_addresses,
+       count(DISTINCT browser) AS browsers,
+       count(*) FILTER (WHERE coalesce(is_proxy, false)) / count(*) AS proxy_share,
+       min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen
+FROM stage_logs WHERE device_id IS NOT NULL GROUP BY 1
+"""
+
+DATE_DIM_SQL = staged_ctes() + """,
+days AS (SELECT CAST(transaction_at AS DATE) AS d FROM stage_ledger
+         UNION ALL SELECT CAST(event_timestamp AS DATE) FROM stage_logs),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM days),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date
+        FROM span WHERE lo IS NOT NULL)
+SELECT CAST(strftime(calendar_date, '%Y%m%d') AS INTEGER) AS date_key, calendar_date,
+       CAST(year(calendar_date) AS INTEGER) AS year, CAST(month(calendar_date) AS INTEGER) AS month,
+       CAST(isodow(calendar_date) AS INTEGER) AS day_of_week, isodow(calendar_date) >= 6 AS is_weekend
+FROM cal
+"""

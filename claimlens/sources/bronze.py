@@ -144,3 +144,15 @@ def read_quarantine(spark: SparkSession, table: str, quarantine: str) -> DataFra
 def log_quarantine(web_logs: DataFrame) -> DataFrame:
     """Landed lines that are not exactly one JSON object without repeated keys, with the reason."""
     return mark_lines(web_logs).where(~F.col("is_valid_json")).select(*WEB_LOG_COLUMNS, "reason")
+
+
+# Reference SQL (DuckDB dialect): invalid landed lines with the reason.  DuckDB
+# sees repeated keys of the outermost object only, which is where log lines keep them.
+LOG_QUARANTINE_SQL = """
+SELECT file_name, line_no, received_at, value,
+       CASE WHEN json_valid(value) AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+            THEN 'DUPLICATE_KEY' ELSE 'UNPARSABLE' END AS reason
+FROM web_logs
+WHERE NOT (CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+             len(json_keys(value)) = len(list_distinct(json_keys(value))) ELSE false END ELSE false END)
+"""
