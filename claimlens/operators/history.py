@@ -21,11 +21,15 @@ CURRENT_COLUMNS = ("app_id", "full_name", "sin_hash", "street_address", "city",
                    "kyc_status", "last_batch_no", "updated_at")
 
 
+def batch_times(extracts: DataFrame) -> DataFrame:
+    """One row per batch number with the moment it is applied: its earliest batch_at."""
+    return extracts.groupBy("batch_no").agg(F.min(F.col("batch_at").cast("timestamp_ntz")).alias("batch_at"))
+
+
 def tracked_addresses(extracts: DataFrame) -> DataFrame:
     """(batch, app_id, street_address, city) cleaned as in staging, each distinct row once per batch."""
     return extracts.select(
-        "batch_no", F.col("batch_at").cast("timestamp_ntz").alias("batch_at"),
-        clean(F.col("app_id")).alias("app_id"), clean(F.col("address")).alias("street_address"),
+        "batch_no", clean(F.col("app_id")).alias("app_id"), clean(F.col("address")).alias("street_address"),
         clean(F.col("city")).alias("city"),
     ).where(F.col("app_id").isNotNull()).distinct()
 
@@ -33,8 +37,7 @@ def tracked_addresses(extracts: DataFrame) -> DataFrame:
 def current_records(extracts: DataFrame) -> DataFrame:
     """Identity records cleaned for the current-state table, each distinct row once per batch."""
     return extracts.select(
-        "batch_no", F.col("batch_at").cast("timestamp_ntz").alias("batch_at"),
-        clean(F.col("app_id")).alias("app_id"), trim_spaces(F.col("full_name")).alias("full_name"),
+        "batch_no", clean(F.col("app_id")).alias("app_id"), trim_spaces(F.col("full_name")).alias("full_name"),
         trim_spaces(F.col("sin")).alias("sin_hash"), clean(F.col("address")).alias("street_address"),
         clean(F.col("city")).alias("city"), clean(F.col("postal_code")).alias("postal_code"),
         digits_only(F.col("phone_number")).alias("phone_clean"), clean(F.col("kyc_status")).alias("kyc_status"),
@@ -84,12 +87,13 @@ def apply_current_batch(state: DataFrame | None, batch: DataFrame, batch_no: int
     return state.join(incoming.select("app_id"), "app_id", "left_anti").unionByName(incoming)
 
 
-def _batches(tracked: DataFrame) -> list[tuple[int, dt.datetime]]:
+def _batches(times: DataFrame) -> list[tuple[int, dt.datetime]]:
     # One row per extract batch: a handful of rows, ordered on the driver.
-    return sorted((r["batch_no"], r["batch_at"]) for r in tracked.select("batch_no", "batch_at").distinct().collect())
+    return sorted((r["batch_no"], r["batch_at"]) for r in times.collect())
 
 
-def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, step, columns) -> tuple[DataFrame, DataFrame]:
+def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, times: DataFrame, step,
+                 columns) -> tuple[DataFrame, DataFrame]:
     """Apply every uncommitted batch in order, one new table version per batch.
 
     Returns the latest committed version and the keys found in conflict in
@@ -102,7 +106,7 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, step, c
     state = spark.read.parquet(f"{table}/v{last}") if last is not None else None
     last_time = done.agg(F.max("batch_at")).first()[0] if done is not None else None
     conflicts = None
-    for batch_no, batch_at in _batches(batches_df):
+    for batch_no, batch_at in _batches(times):
         if last is not None and batch_no <= last:
             continue
         if last_time is not None and batch_at < last_time:
@@ -124,14 +128,14 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, step, c
 
 def identity_snapshot(spark: SparkSession, extracts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Validity-interval history of each claimant's (street_address, city) across the extracts."""
-    tracked = tracked_addresses(extracts)
-    return run_versions(spark, table, tracked,
+    return run_versions(spark, table, tracked_addresses(extracts), batch_times(extracts),
                         lambda state, rows, no, at: apply_address_batch(state, rows, at), HISTORY_COLUMNS)
 
 
 def identity_current(spark: SparkSession, extracts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Latest cleaned record per claimant, merged batch by batch."""
-    return run_versions(spark, table, current_records(extracts), apply_current_batch, CURRENT_COLUMNS)
+    return run_versions(spark, table, current_records(extracts), batch_times(extracts), apply_current_batch,
+                        CURRENT_COLUMNS)
 
 
 def identity_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
