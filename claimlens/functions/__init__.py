@@ -12,6 +12,7 @@ from claimlens.functions.parse import (
     ledger_time,
     event_time,
     is_json_object,
+    ntz,
 )
 from claimlens.functions.numeric import round2_ratio
 
@@ -31,5 +32,6 @@ __all__ = [
     "ledger_time",
     "event_time",
     "is_json_object",
+    "ntz",
     "round2_ratio",
 ]

@@ -25,6 +25,11 @@ _INTEGRAL_TEXT = r"^-?[0-9]+$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone can shift it."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def ledger_amount(c: Column) -> Column:
     """Decimal(18,2) from text with an optional leading minus and at most 2 decimals."""
     return F.when(c.rlike(_AMOUNT), c.try_cast("decimal(18,2)"))
@@ -46,7 +51,7 @@ def ledger_time(c: Column) -> Column:
 
 def event_time(c: Column) -> Column:
     """Zone-less event time from epoch seconds (1-10 digits) or ISO text, else null."""
-    epoch = F.timestamp_add("SECOND", c.try_cast("bigint"), F.lit(EPOCH).cast("timestamp_ntz"))
+    epoch = F.timestamp_add("SECOND", c.try_cast("bigint"), ntz(EPOCH))
     return (F.when(c.rlike(_EPOCH_SECONDS), epoch)
              .when(c.rlike(_EVENT_TIME), _zone_less(c)))
 

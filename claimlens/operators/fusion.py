@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
+from claimlens.functions import ntz
 from claimlens.operators.staging import staged_ctes
 
 PROFILE_OUTPUT = (
@@ -103,7 +104,7 @@ def device_attribution(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, t: T
         F.max(F.when(F.col("is_proxy"), 1).otherwise(0)).alias("vpn_flag"),
         F.max(F.when(F.col("seconds_on_page") < t.bot_dwell_seconds, 1).otherwise(0)).alias("bot_flag"),
     )
-    since = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")
+    since = ntz(as_of) - F.expr("INTERVAL 1 DAY")
     recent = (logs.where((F.col("event_timestamp") >= since) & F.col("ip_address").isNotNull()
                          & F.col("app_id").isNotNull())
               .groupBy("ip_address").agg(F.count_distinct("app_id").alias("apps_in_last_24h")))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import clean, digits_only, trim_spaces
+from claimlens.functions import clean, digits_only, ntz, trim_spaces
 from claimlens.sources.bronze import committed
 
 HISTORY_COLUMNS = ("app_id", "street_address", "city", "valid_from", "valid_to", "is_current")
@@ -54,7 +54,7 @@ def split_conflicts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def apply_address_batch(history: DataFrame | None, batch: DataFrame, batch_at: dt.datetime) -> DataFrame:
     """History after one batch: new keys open a version; a changed address or city closes and reopens."""
-    at = F.lit(batch_at).cast("timestamp_ntz")
+    at = ntz(batch_at)
     incoming = batch.select("app_id", F.col("street_address").alias("new_street"), F.col("city").alias("new_city"))
     if history is None:
         return incoming.select("app_id", F.col("new_street").alias("street_address"), F.col("new_city").alias("city"),
@@ -81,7 +81,7 @@ def apply_address_batch(history: DataFrame | None, batch: DataFrame, batch_at: d
 def apply_current_batch(state: DataFrame | None, batch: DataFrame, batch_no: int, batch_at: dt.datetime) -> DataFrame:
     """Current state after one batch: the batch's row inserts or replaces its key, other keys stay."""
     incoming = batch.select(*CURRENT_COLUMNS[:8], F.lit(batch_no).cast("int").alias("last_batch_no"),
-                            F.lit(batch_at).cast("timestamp_ntz").alias("updated_at"))
+                            ntz(batch_at).alias("updated_at"))
     if state is None:
         return incoming
     return state.join(incoming.select("app_id"), "app_id", "left_anti").unionByName(incoming)
@@ -140,7 +140,7 @@ def identity_current(spark: SparkSession, extracts: DataFrame, table: str) -> tu
 
 def identity_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each claimant's address and city valid at ``as_of``."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))) \
                   .select("app_id", "street_address", "city", "valid_from")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, HIGH_RISK_TIERS, SCRIPTED_BROWSER, Thresholds
-from claimlens.functions import round2_ratio
+from claimlens.functions import ntz, round2_ratio
 from claimlens.operators.scoring import SCORES_CTE
 from claimlens.operators.staging import staged_ctes
 
@@ -65,7 +65,7 @@ def provider_status(ledger: DataFrame, scores: DataFrame, as_of: dt.datetime = D
         F.md5(F.concat(F.col("merchant_category"), F.col("mcc_code"))).alias("provider_key"),
         F.col("merchant_category").alias("provider_name"), "mcc_code", "total_claimants_served",
         "high_risk_claimant_count", "total_exposure_dollars", "provider_risk_index",
-        status.alias("provider_status"), F.lit(as_of).cast("timestamp_ntz").alias("last_audit_timestamp"),
+        status.alias("provider_status"), ntz(as_of).alias("last_audit_timestamp"),
     )
 
 
@@ -111,7 +111,7 @@ def daily_velocity(logs: DataFrame, scores: DataFrame, as_of: dt.datetime = DEFA
         expo.cast(DECIMAL_TOTAL).alias("daily_exposure"),
         round2_ratio(F.col("total_claims_filed"), F.col("unique_ip_count")).alias("velocity_score"),
         threat.alias("threat_level"),
-        F.lit(as_of).cast("timestamp_ntz").alias("processed_at"),
+        ntz(as_of).alias("processed_at"),
     ).orderBy(F.col("activity_date").desc())
 
 

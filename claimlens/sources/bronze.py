@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.config import FIRST_BATCH_AT, FIRST_BATCH_NO
-from claimlens.functions.parse import json_problem
+from claimlens.functions.parse import json_problem, ntz
 from claimlens.sources.tables import IDENTITY_COLUMNS, LEDGER_COLUMNS, WEB_LOG_COLUMNS
 
 COMMITS = "_commits"
@@ -47,7 +47,7 @@ def identity_extracts(identities: DataFrame, identity_batches: DataFrame,
                       first_batch_no: int = FIRST_BATCH_NO, first_batch_at: dt.datetime = FIRST_BATCH_AT) -> DataFrame:
     """All identity extracts as one table: the first extract as batch 1, then the later batches."""
     first = identities.select(F.lit(first_batch_no).cast("int").alias("batch_no"),
-                              F.lit(first_batch_at).cast("timestamp_ntz").alias("batch_at"), *IDENTITY_COLUMNS)
+                              ntz(first_batch_at).alias("batch_at"), *IDENTITY_COLUMNS)
     later = identity_batches.select(F.col("batch_no").cast("int"), F.col("batch_at").cast("timestamp_ntz"),
                                     *IDENTITY_COLUMNS)
     return first.unionByName(later)

@@ -200,10 +200,12 @@ def stream_device_mill_alerts(spark: SparkSession, lines: DataFrame, folder: str
     run_available(first, f"{folder}/_checkpoint", handle, output_mode="update")
     seen = latest(read_batches(spark, changes, schema), [*keys, "app_id"], ["first"])
     final = seen.groupBy(*keys).agg(F.count(F.lit(1)).alias("claimants_final"))
-    published = read_batches(spark, alerts, "ip_address string, browser string, alert_at timestamp_ntz") \
-        .select(*[F.col(k).alias(f"__p_{k}") for k in keys], "alert_at")
-    cond = [published[f"__p_{k}"].eqNullSafe(final[k]) for k in keys]
-    return published.join(final, cond, "inner").select(*keys, "alert_at", "claimants_final")
+    # The final table takes alert_at from the first arrivals of the whole stream, so it does not depend
+    # on how lines were batched; the alert log above keeps what was published at the time.
+    crossed = _nth_first_arrival(seen, keys, t.device_mill_claimants + 1) \
+        .select(*[F.col(k).alias(f"__c_{k}") for k in keys], "alert_at")
+    cond = [crossed[f"__c_{k}"].eqNullSafe(final[k]) for k in keys]
+    return crossed.join(final, cond, "inner").select(*keys, "alert_at", "claimants_final")
 
 
 def stream_watchlist_hits(spark: SparkSession, lines: DataFrame, identities: DataFrame, watchlist: DataFrame,
