@@ -156,3 +156,23 @@ FROM web_logs
 WHERE NOT (CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
              len(json_keys(value)) = len(list_distinct(json_keys(value))) ELSE false END ELSE false END)
 """
+
+_RAW_IDENTITY = ("app_id, full_name, sin, address, city, postal_code, age, occupation, phone_number, phone_type, "
+                 "kyc_status, kyc_last_verified_date, credit_score")
+
+INGEST_IDENTITIES_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS batch_no, TIMESTAMP '2026-01-05 00:00:00' AS batch_at, {_RAW_IDENTITY} FROM identities
+UNION ALL
+SELECT CAST(batch_no AS INTEGER), batch_at, {_RAW_IDENTITY} FROM identity_batches
+"""
+
+INGEST_LEDGER_SQL = """
+SELECT txn_id, app_id, txn_time, amount, merchant_name, merchant_cat, mcc_code, entry_mode, status FROM ledger
+"""
+
+INGEST_WEB_LOGS_SQL = """
+SELECT file_name, line_no, received_at, value, CAST(received_at AS DATE) AS landing_date,
+       CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN
+         len(json_keys(value)) = len(list_distinct(json_keys(value))) ELSE false END ELSE false END AS is_valid_json
+FROM web_logs
+"""

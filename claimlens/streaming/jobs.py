@@ -253,3 +253,42 @@ def stream_daily_velocity(spark: SparkSession, lines: DataFrame, ledger: DataFra
     values = ["total_claims_filed", "unique_ip_count", "bot_tool_claims", "daily_exposure", "velocity_score",
               "threat_level", "processed_at"]
     return latest(days, ["activity_date"], values).orderBy(F.col("activity_date").desc())
+
+
+# Reference SQL (DuckDB dialect) for the final tables of the streams, once every line has arrived.
+def _reference_sql():
+    from claimlens.operators import detectors, marts
+    from claimlens.operators.staging import LOG_LINE_VALID_SQL, STAGE_LOGS_SQL, staged_ctes
+    staged_lines = STAGE_LOGS_SQL.replace(
+        f"SELECT CASE WHEN {LOG_LINE_VALID_SQL} THEN value END AS j FROM web_logs",
+        f"SELECT CASE WHEN {LOG_LINE_VALID_SQL} THEN value END AS j, file_name, line_no, received_at FROM web_logs"
+    ).replace("SELECT j AS log_json,", "SELECT j AS log_json, file_name, line_no, received_at,")
+    lines_cte = f"WITH staged_lines AS ({staged_lines})"
+    stage = lines_cte + """
+SELECT file_name, line_no, received_at, session_id, app_id, device_id, ip_address, browser, is_proxy,
+       seconds_on_page, raw_event_time, request_path, response_code, event_timestamp
+FROM staged_lines WHERE log_json IS NOT NULL"""
+    late = lines_cte + """
+SELECT CAST(received_at AS DATE) AS landing_date, count(*) AS rows,
+       count(*) FILTER (WHERE received_at > event_timestamp + INTERVAL 1 HOUR) AS late_rows,
+       count(*) FILTER (WHERE event_timestamp IS NULL) AS untimed_rows,
+       max(CAST(trunc(epoch(received_at) - epoch(event_timestamp)) AS BIGINT)) AS max_delay_seconds
+FROM staged_lines GROUP BY 1"""
+    velocity = lines_cte + """
+SELECT ip_address, CAST(date_trunc('hour', event_timestamp) AS TIMESTAMP) AS window_start,
+       count(DISTINCT app_id) AS claimants, count(*) AS events, count(DISTINCT app_id) > 3 AS is_velocity_risk
+FROM staged_lines
+WHERE log_json IS NOT NULL AND event_timestamp IS NOT NULL AND ip_address IS NOT NULL
+  AND received_at <= event_timestamp + INTERVAL 24 HOUR
+GROUP BY 1, 2"""
+    spend = staged_ctes() + """
+SELECT app_id, CAST(transaction_at AS DATE) AS spend_date, CAST(sum(amount) AS DECIMAL(28,2)) AS day_total,
+       count(*) AS payments
+FROM stage_ledger WHERE app_id IS NOT NULL AND transaction_at IS NOT NULL GROUP BY 1, 2
+HAVING sum(amount) > 10000"""
+    return (stage, detectors.DEDUP_LEDGER_SQL, spend, velocity, late, detectors.WATCHLIST_SESSIONS_SQL,
+            marts.DAILY_VELOCITY_SQL)
+
+
+(STREAM_STAGE_LOGS_SQL, STREAM_LEDGER_DEDUP_SQL, STREAM_DAILY_SPEND_ALERTS_SQL, STREAM_IP_VELOCITY_SQL,
+ STREAM_LATE_LOGS_SQL, STREAM_WATCHLIST_HITS_SQL, STREAM_DAILY_VELOCITY_SQL) = _reference_sql()
