@@ -380,7 +380,7 @@ DOUBLE_BILLING_SQL = rf"""
 SELECT {_RAW_LEDGER_COLUMNS}, count(*) AS copies,
        CAST((count(*) - 1) * CASE WHEN regexp_full_match(amount, '-?[0-9]+(\.[0-9]{{1,2}})?')
                                   THEN try_cast(amount AS DECIMAL(18,2)) END AS DECIMAL(28,2)) AS excess_amount
-FROM ledger GROUP BY ALL HAVING count(*) > 1
+FROM ledger GROUP BY {_RAW_LEDGER_COLUMNS} HAVING count(*) > 1
 """
 
 DEDUP_LEDGER_SQL = f"SELECT DISTINCT {_RAW_LEDGER_COLUMNS} FROM ledger"
