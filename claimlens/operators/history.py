@@ -168,3 +168,72 @@ def nurtured_accounts(history: DataFrame, min_changes: int = 2) -> DataFrame:
                                      F.min("valid_from").alias("first_valid_from"),
                                      F.max("valid_from").alias("last_valid_from"))
     return g.where(F.col("address_changes") >= min_changes)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.  With every batch known at
+# once, a key's versions are the runs of equal (street_address, city) over its
+# non-conflicting batches in batch order, which is what applying the batches one
+# by one produces.
+_EXTRACTS_SQL = """
+ext AS (
+  SELECT 1 AS batch_no, TIMESTAMP '2026-01-05 00:00:00' AS batch_at, app_id, full_name, sin, address, city,
+         postal_code, phone_number, kyc_status FROM identities
+  UNION ALL
+  SELECT batch_no, batch_at, app_id, full_name, sin, address, city, postal_code, phone_number, kyc_status
+  FROM identity_batches),
+times AS (SELECT batch_no, min(batch_at) AS t FROM ext GROUP BY 1)"""
+
+SNAPSHOT_CTE = "WITH" + _EXTRACTS_SQL + """,
+tracked AS (SELECT DISTINCT batch_no, upper(trim(app_id, ' ')) AS app_id, upper(trim(address, ' ')) AS street_address,
+                   upper(trim(city, ' ')) AS city FROM ext WHERE app_id IS NOT NULL),
+single AS (SELECT r.* FROM tracked r
+           JOIN (SELECT batch_no, app_id FROM tracked GROUP BY 1, 2 HAVING count(*) = 1) k
+             ON r.batch_no = k.batch_no AND r.app_id = k.app_id),
+seq AS (SELECT s.*, times.t,
+               lag(s.street_address) OVER w AS prev_street, lag(s.city) OVER w AS prev_city,
+               lag(s.batch_no) OVER w AS prev_batch
+        FROM single s JOIN times ON s.batch_no = times.batch_no
+        WINDOW w AS (PARTITION BY s.app_id ORDER BY s.batch_no)),
+starts AS (SELECT * FROM seq WHERE prev_batch IS NULL OR prev_street IS DISTINCT FROM street_address
+                                OR prev_city IS DISTINCT FROM city),
+identity_snapshot AS (
+  SELECT app_id, street_address, city, t AS valid_from,
+         lead(t) OVER (PARTITION BY app_id ORDER BY batch_no) AS valid_to,
+         lead(t) OVER (PARTITION BY app_id ORDER BY batch_no) IS NULL AS is_current
+  FROM starts)"""
+
+IDENTITY_SNAPSHOT_SQL = SNAPSHOT_CTE + "\nSELECT * FROM identity_snapshot"
+
+IDENTITY_AS_OF_SQL = SNAPSHOT_CTE + """
+SELECT app_id, street_address, city, valid_from FROM identity_snapshot
+WHERE valid_from <= TIMESTAMP '2026-02-20 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2026-02-20 00:00:00' < valid_to)"""
+
+CLAIMANT_DIM_SQL = SNAPSHOT_CTE + """
+SELECT app_id, valid_from, valid_to, is_current, street_address, city,
+       CAST(row_number() OVER (PARTITION BY app_id ORDER BY valid_from) AS INTEGER) AS version_no
+FROM identity_snapshot"""
+
+NURTURED_ACCOUNTS_SQL = SNAPSHOT_CTE + """,
+marked AS (SELECT app_id, valid_from,
+                  row_number() OVER w > 1 AND street_address IS DISTINCT FROM lag(street_address) OVER w AS changed
+           FROM identity_snapshot WINDOW w AS (PARTITION BY app_id ORDER BY valid_from))
+SELECT app_id, count(*) AS versions, count(*) FILTER (WHERE changed) AS address_changes,
+       min(valid_from) AS first_valid_from, max(valid_from) AS last_valid_from
+FROM marked GROUP BY 1 HAVING count(*) FILTER (WHERE changed) >= 2"""
+
+IDENTITY_CURRENT_SQL = "WITH" + _EXTRACTS_SQL + """,
+recs AS (SELECT DISTINCT batch_no, upper(trim(app_id, ' ')) AS app_id, trim(full_name, ' ') AS full_name,
+                trim(sin, ' ') AS sin_hash, upper(trim(address, ' ')) AS street_address,
+                upper(trim(city, ' ')) AS city, upper(trim(postal_code, ' ')) AS postal_code,
+                regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_clean,
+                upper(trim(kyc_status, ' ')) AS kyc_status
+         FROM ext WHERE app_id IS NOT NULL),
+single AS (SELECT r.* FROM recs r
+           JOIN (SELECT batch_no, app_id FROM recs GROUP BY 1, 2 HAVING count(*) = 1) k
+             ON r.batch_no = k.batch_no AND r.app_id = k.app_id),
+ranked AS (SELECT single.*, times.t, row_number() OVER (PARTITION BY app_id ORDER BY single.batch_no DESC) AS r
+           FROM single JOIN times ON single.batch_no = times.batch_no)
+SELECT app_id, full_name, sin_hash, street_address, city, postal_code, phone_clean, kyc_status,
+       CAST(batch_no AS INTEGER) AS last_batch_no, t AS updated_at
+FROM ranked WHERE r = 1"""

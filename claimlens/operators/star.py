@@ -169,3 +169,24 @@ SELECT CAST(strftime(calendar_date, '%Y%m%d') AS INTEGER) AS date_key, calendar_
        CAST(isodow(calendar_date) AS INTEGER) AS day_of_week, isodow(calendar_date) >= 6 AS is_weekend
 FROM cal
 """
+
+
+def _claims_fact_sql() -> str:
+    from claimlens.operators.history import SNAPSHOT_CTE
+    return SNAPSHOT_CTE + ", " + staged_ctes()[len("WITH "):] + """,
+seen AS (SELECT app_id, event_timestamp AS ts, max(struct_pack(d := device_id, i := ip_address)) AS rec
+         FROM stage_logs WHERE app_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2),
+pay AS (SELECT *, row_number() OVER () AS rid FROM stage_ledger_m),
+last_seen AS (SELECT p.rid, s.ts, s.rec FROM pay p ASOF JOIN seen s
+              ON p.app_id = s.app_id AND p.transaction_at >= s.ts)
+SELECT p.transaction_id, p.app_id, p.transaction_at,
+       CAST(strftime(p.transaction_at, '%Y%m%d') AS INTEGER) AS date_key, p.amount,
+       upper(trim(p.merchant_name, ' ')) AS clinic_name, v.valid_from AS claimant_valid_from,
+       v.street_address, v.city, l.rec.d AS last_device_id, l.rec.i AS last_ip_address, l.ts AS last_seen_at
+FROM pay p
+LEFT JOIN last_seen l ON p.rid = l.rid
+LEFT JOIN identity_snapshot v ON p.app_id = v.app_id AND v.valid_from <= p.transaction_at
+     AND (v.valid_to IS NULL OR p.transaction_at < v.valid_to)"""
+
+
+CLAIMS_FACT_SQL = _claims_fact_sql()
