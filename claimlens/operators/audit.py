@@ -121,3 +121,79 @@ def require_passed(checks: DataFrame) -> None:
     failed = [r["check_name"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
         raise RuntimeError(f"load checks failed: {', '.join(failed)}")
+
+
+# Reference SQL (DuckDB dialect) for the defect counts and the load checks.
+def _audit_sql() -> str:
+    from claimlens.operators.repair import KYC_DATE_SQL
+    from claimlens.operators.staging import staged_lines_sql
+    age = ("CASE WHEN regexp_full_match(age, '-?[0-9]+(\\.0)?') "
+           "THEN try_cast(regexp_extract(age, '^(-?[0-9]+)', 1) AS INTEGER) END")
+    amount = ("CASE WHEN regexp_full_match(amount, '-?[0-9]+(\\.[0-9]{1,2})?') "
+              "THEN try_cast(amount AS DECIMAL(18,2)) END")
+    when = ("CASE WHEN regexp_full_match(txn_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') "
+            "THEN try_cast(replace(txn_time, 'T', ' ') AS TIMESTAMP) END")
+    return f"""
+WITH lines AS ({staged_lines_sql('web_logs')}),
+ids AS (SELECT * FROM identities), led AS (SELECT *, {amount} AS amt, {when} AS ts FROM ledger)
+SELECT 'identities' AS source, d AS defect, CAST(n AS BIGINT) AS rows FROM (
+  SELECT 'ID_NOT_CLEAN' AS d, count(*) FILTER (WHERE app_id <> upper(trim(app_id, ' '))) AS n FROM ids UNION ALL
+  SELECT 'SIN_BARE', count(*) FILTER (WHERE regexp_full_match(sin, '[0-9]{{9}}')) FROM ids UNION ALL
+  SELECT 'SIN_INVALID', count(*) FILTER (WHERE sin IS NOT NULL
+                                         AND NOT regexp_full_match(replace(sin, '-', ''), '[0-9]{{9}}')) FROM ids UNION ALL
+  SELECT 'AGE_IMPOSSIBLE', count(*) FILTER (WHERE age IS NOT NULL AND NOT coalesce({age} BETWEEN 18 AND 120, false))
+    FROM ids UNION ALL
+  SELECT 'CREDIT_MISSING', count(*) FILTER (WHERE credit_score IS NULL) FROM ids UNION ALL
+  SELECT 'KYC_DATE_BAD', count(*) FILTER (WHERE kyc_last_verified_date IS NOT NULL
+                                          AND {KYC_DATE_SQL.format(c='kyc_last_verified_date')} IS NULL) FROM ids
+  UNION ALL
+  SELECT 'REPEATED_ROW', (SELECT count(*) FROM ids) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ids)))
+UNION ALL
+SELECT 'ledger', d, CAST(n AS BIGINT) FROM (
+  SELECT 'REPEATED_ROW' AS d, (SELECT count(*) FROM ledger) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger)) AS n
+  UNION ALL
+  SELECT 'AMOUNT_BAD', count(*) FILTER (WHERE amount IS NOT NULL AND amt IS NULL) FROM led UNION ALL
+  SELECT 'AMOUNT_ZERO', count(*) FILTER (WHERE amt = 0) FROM led UNION ALL
+  SELECT 'AMOUNT_EXTREME', count(*) FILTER (WHERE amt >= 99999.99) FROM led UNION ALL
+  SELECT 'TIME_BAD', count(*) FILTER (WHERE ts IS NULL) FROM led UNION ALL
+  SELECT 'MCC_QUOTED', count(*) FILTER (WHERE contains(mcc_code, '''')) FROM led)
+UNION ALL
+SELECT 'web_logs', d, CAST(n AS BIGINT) FROM (
+  SELECT 'JSON_INVALID' AS d, count(*) FILTER (WHERE log_json IS NULL) AS n FROM lines UNION ALL
+  SELECT 'TIME_EPOCH', count(*) FILTER (WHERE regexp_full_match(raw_event_time, '[0-9]{{1,10}}')) FROM lines UNION ALL
+  SELECT 'TIME_BAD', count(*) FILTER (WHERE event_timestamp IS NULL) FROM lines UNION ALL
+  SELECT 'DWELL_NEGATIVE', count(*) FILTER (WHERE seconds_on_page < 0) FROM lines UNION ALL
+  SELECT 'SESSION_LOWER', count(*) FILTER (WHERE regexp_matches(session_id, '[a-z]')) FROM lines UNION ALL
+  SELECT 'REDELIVERED', count(*) - count(DISTINCT value) FROM web_logs)
+"""
+
+
+AUDIT_DEFECTS_SQL = _audit_sql()
+
+
+def _validate_sql() -> str:
+    from claimlens.operators.detectors import ADDRESSES_CTE, FUNNELLING_CTE, SYNTHETIC_CTE
+    from claimlens.operators.staging import LOG_LINE_VALID_SQL, staged_ctes
+    return staged_ctes() + ADDRESSES_CTE + SYNTHETIC_CTE + FUNNELLING_CTE + f""",
+checks AS (
+  SELECT 'IDENTITY_ROWS' AS check_name, CAST((SELECT count(*) FROM identities) AS DOUBLE) AS observed, 0.0 AS threshold
+  UNION ALL SELECT 'LEDGER_ROWS', (SELECT count(*) FROM ledger), 0.0
+  UNION ALL SELECT 'LOG_ROWS', (SELECT count(*) FROM web_logs), 0.0
+  UNION ALL SELECT 'LEDGER_IDS_KNOWN',
+    coalesce((SELECT count(*) FILTER (WHERE i.app_id IS NOT NULL) / count(*)
+              FROM (SELECT DISTINCT app_id FROM stage_ledger WHERE app_id IS NOT NULL) l
+              LEFT JOIN (SELECT DISTINCT app_id FROM stage_identities) i ON l.app_id = i.app_id), 0.0), 0.95
+  UNION ALL SELECT 'LOG_JSON_VALID',
+    coalesce((SELECT count(*) FILTER (WHERE {LOG_LINE_VALID_SQL}) / count(*) FROM web_logs), 0.0), 0.99
+  UNION ALL SELECT 'FUNNELLING_LIFT', coalesce((SELECT max(lift) FROM provider_funnelling), 0.0), 3.0
+  UNION ALL SELECT 'SYNTHETIC_AMOUNT_RANGE',
+    coalesce((SELECT count(*) FILTER (WHERE amount BETWEEN 5000 AND 9500) / count(*) FROM stage_ledger
+              WHERE amount IS NOT NULL AND app_id IN (SELECT app_id FROM synthetic_identities WHERE is_999_prefix)),
+             0.0), 0.9)
+SELECT check_name, observed, threshold,
+       CASE WHEN check_name IN ('IDENTITY_ROWS', 'LEDGER_ROWS', 'LOG_ROWS', 'FUNNELLING_LIFT')
+            THEN observed > threshold ELSE observed >= threshold END AS passed
+FROM checks"""
+
+
+VALIDATE_LOAD_SQL = _validate_sql()

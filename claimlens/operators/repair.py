@@ -126,3 +126,58 @@ SELECT transaction_id, app_id, transaction_at, amount, merchant_name, merchant_c
        amount = 0 AS is_zero_amount, amount >= 99999.99 AS is_extreme_amount, amount < 0 AS is_reversal
 FROM amounts
 """
+
+_SQUEEZE = "upper(trim(regexp_replace({c}, '\\s+', ' ', 'g'), ' '))"
+
+
+def _sq(c: str) -> str:
+    return _SQUEEZE.format(c=c)
+
+
+def _int_text(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.0)?') "
+            f"THEN try_cast(regexp_extract({c}, '^(-?[0-9]+)', 1) AS INTEGER) END")
+
+
+KYC_DATE_SQL = ("CAST(coalesce(try_strptime({c}, '%Y-%m-%d'), try_strptime({c}, '%d/%m/%Y'), "
+                "try_strptime({c}, '%m-%d-%Y'), try_strptime({c}, '%b %d, %Y')) AS DATE)")
+
+REPAIR_IDENTITIES_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM identities),
+parts AS (
+  SELECT *, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone,
+         regexp_replace({_sq('postal_code')}, '\\s', '', 'g') AS postal,
+         regexp_replace(sin, '[^0-9]', '', 'g') AS sin_d,
+         {_int_text('age')} AS age_i, {_int_text('credit_score')} AS credit_i
+  FROM rows)
+SELECT {_sq('app_id')} AS app_id, trim(regexp_replace(full_name, '\\s+', ' ', 'g'), ' ') AS full_name,
+       CASE WHEN length(sin_d) = 9 THEN sin_d END AS sin_digits,
+       {_sq('address')} AS street_address, {_sq('city')} AS city,
+       CASE WHEN length(postal) = 6 THEN substr(postal, 1, 3) || ' ' || substr(postal, 4, 3) ELSE postal END
+         AS postal_code,
+       CASE WHEN age_i BETWEEN 18 AND 120 THEN age_i END AS age,
+       {_sq('occupation')} AS occupation,
+       CASE WHEN length(phone) = 11 AND starts_with(phone, '1') THEN substr(phone, 2) ELSE phone END AS phone_clean,
+       {_sq('phone_type')} AS phone_type, {_sq('kyc_status')} AS kyc_status,
+       {KYC_DATE_SQL.format(c='kyc_last_verified_date')} AS kyc_last_verified,
+       CASE WHEN credit_i BETWEEN 300 AND 900 THEN credit_i END AS credit_score
+FROM parts
+"""
+
+
+def _repair_logs_sql() -> str:
+    from claimlens.operators.staging import LOG_LINE_VALID_SQL, staged_lines_sql
+    first = f"""first_lines AS (
+  SELECT arg_min(file_name, struct_pack(r := received_at, f := file_name, l := line_no)) AS file_name,
+         arg_min(line_no, struct_pack(r := received_at, f := file_name, l := line_no)) AS line_no,
+         min(received_at) AS received_at, value
+  FROM web_logs WHERE {LOG_LINE_VALID_SQL} GROUP BY value)"""
+    return f"WITH {first}, staged AS ({staged_lines_sql('first_lines')})" + """
+SELECT file_name, line_no, received_at, upper(trim(session_id, ' ')) AS session_id,
+       upper(trim(app_id, ' ')) AS app_id, upper(trim(device_id, ' ')) AS device_id, ip_address, browser, is_proxy,
+       CASE WHEN seconds_on_page >= 0 THEN seconds_on_page END AS seconds_on_page, request_path, response_code,
+       event_timestamp
+FROM staged"""
+
+
+REPAIR_LOGS_SQL = _repair_logs_sql()

@@ -256,6 +256,15 @@ FROM fields
 """
 
 
+def staged_lines_sql(source: str) -> str:
+    """Staged log SQL over ``source`` (a relation with the landed-line columns), keeping the lineage columns."""
+    return STAGE_LOGS_SQL.replace(
+        f"SELECT CASE WHEN {LOG_LINE_VALID_SQL} THEN value END AS j FROM web_logs",
+        f"SELECT CASE WHEN {LOG_LINE_VALID_SQL} THEN value END AS j, file_name, line_no, received_at, value "
+        f"FROM {source}"
+    ).replace("SELECT j AS log_json,", "SELECT j AS log_json, file_name, line_no, received_at, value,")
+
+
 STAGE_LEDGER_MERCHANT_SQL = STAGE_LEDGER_SQL.replace(
     "lower(trim(status, ' ')) AS status\n  FROM ledger)",
     "lower(trim(status, ' ')) AS status,\n         merchant_name\n  FROM ledger)")

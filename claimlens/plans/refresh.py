@@ -125,3 +125,31 @@ def gold_refresh(spark: SparkSession, raw: RawTables, warehouse: str, as_of: dt.
         spark, bronze_ids, run.path("SNAPSHOTS", "identity_snapshot_versions"))[0])
     run._log(run.run_id, "finished", None)
     return run.report().where(F.col("layer").isin(*LAYERS))
+
+
+def _gold_refresh_sql() -> str:
+    from claimlens.operators import fusion, marts, scoring, staging
+    from claimlens.operators.history import IDENTITY_SNAPSHOT_SQL
+    from claimlens.sources.bronze import INGEST_IDENTITIES_SQL, INGEST_LEDGER_SQL, INGEST_WEB_LOGS_SQL
+    tables = [
+        ("BRONZE", "ingest_identities", INGEST_IDENTITIES_SQL), ("BRONZE", "ingest_ledger", INGEST_LEDGER_SQL),
+        ("BRONZE", "ingest_web_logs", INGEST_WEB_LOGS_SQL),
+        ("SILVER_STAGING", "stage_identities", staging.STAGE_IDENTITIES_SQL),
+        ("SILVER_STAGING", "stage_ledger", staging.STAGE_LEDGER_SQL),
+        ("SILVER_STAGING", "stage_logs", staging.STAGE_LOGS_SQL),
+        ("SILVER_WAREHOUSE", "profile_link", fusion.PROFILE_LINK_SQL),
+        ("SILVER_WAREHOUSE", "address_clusters", fusion.ADDRESS_CLUSTERS_SQL),
+        ("SILVER_WAREHOUSE", "device_attribution", fusion.DEVICE_ATTRIBUTION_SQL),
+        ("SILVER_WAREHOUSE", "merchant_integrity", fusion.MERCHANT_INTEGRITY_SQL),
+        ("SILVER_WAREHOUSE", "claimant_scores", scoring.CLAIMANT_SCORES_SQL),
+        ("GOLD", "claimant_risk", marts.CLAIMANT_RISK_SQL), ("GOLD", "provider_status", marts.PROVIDER_STATUS_SQL),
+        ("GOLD", "daily_velocity", marts.DAILY_VELOCITY_SQL), ("GOLD", "fraud_exposure", marts.FRAUD_EXPOSURE_SQL),
+        ("SNAPSHOTS", "identity_snapshot", IDENTITY_SNAPSHOT_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t"
+        for layer, name, sql in tables)
+
+
+# Reference SQL (DuckDB dialect): the published tables and their row counts.
+GOLD_REFRESH_SQL = _gold_refresh_sql()

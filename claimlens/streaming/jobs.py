@@ -286,9 +286,18 @@ SELECT app_id, CAST(transaction_at AS DATE) AS spend_date, CAST(sum(amount) AS D
        count(*) AS payments
 FROM stage_ledger WHERE app_id IS NOT NULL AND transaction_at IS NOT NULL GROUP BY 1, 2
 HAVING sum(amount) > 10000"""
+    mill = lines_cte + """,
+firsts AS (SELECT ip_address, browser, app_id,
+                  min(struct_pack(r := received_at, f := file_name, l := line_no)) AS first
+           FROM staged_lines WHERE log_json IS NOT NULL AND ip_address IS NOT NULL AND app_id IS NOT NULL
+           GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ip_address, browser ORDER BY first) AS k,
+                  count(*) OVER (PARTITION BY ip_address, browser) AS n FROM firsts)
+SELECT ip_address, browser, first.r AS alert_at, n AS claimants_final FROM ranked WHERE k = 6"""
     return (stage, detectors.DEDUP_LEDGER_SQL, spend, velocity, late, detectors.WATCHLIST_SESSIONS_SQL,
-            marts.DAILY_VELOCITY_SQL)
+            marts.DAILY_VELOCITY_SQL, mill)
 
 
 (STREAM_STAGE_LOGS_SQL, STREAM_LEDGER_DEDUP_SQL, STREAM_DAILY_SPEND_ALERTS_SQL, STREAM_IP_VELOCITY_SQL,
- STREAM_LATE_LOGS_SQL, STREAM_WATCHLIST_HITS_SQL, STREAM_DAILY_VELOCITY_SQL) = _reference_sql()
+ STREAM_LATE_LOGS_SQL, STREAM_WATCHLIST_HITS_SQL, STREAM_DAILY_VELOCITY_SQL,
+ STREAM_DEVICE_MILL_ALERTS_SQL) = _reference_sql()
