@@ -3,6 +3,8 @@
 Each job streams the landed files of a raw table (``web_logs`` or ``ledger``)
 through its streaming query until every file has been processed, in a fresh
 folder of the session's shared work folder, and returns the published table.
+Log streams that filter on parsed fields read the staged (silver) log stream,
+so each line is parsed once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.plans.layers import Layers
 from claimlens.session import run_folder
 from claimlens.streaming import jobs as live
-from claimlens.streaming.runtime import ledger_stream, log_stream
+from claimlens.streaming.runtime import file_stream, ledger_stream, log_stream
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +25,12 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger_stream(spark, f"{root.rstrip('/')}/ledger.parquet")
 
 
+def _staged(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Stage the arriving lines once into a silver folder and stream the staged rows from there."""
+    live.stream_stage_logs(spark, _logs(spark, root), f"{folder}/silver")
+    return file_stream(spark, f"{folder}/silver/staged", live.STAGED_LOG_COLUMNS)
+
+
 def stream_stage_logs(spark: SparkSession, root: str) -> DataFrame:
     staged, _ = live.stream_stage_logs(spark, _logs(spark, root), run_folder(spark, "stream-stage-logs"))
     return staged
@@ -37,11 +45,13 @@ def stream_daily_spend_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ip_velocity(spark: SparkSession, root: str) -> DataFrame:
-    return live.stream_ip_velocity(spark, _logs(spark, root), run_folder(spark, "stream-ip-velocity"))
+    folder = run_folder(spark, "stream-ip-velocity")
+    return live.stream_ip_velocity(spark, _staged(spark, root, folder), folder)
 
 
 def stream_device_mill_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return live.stream_device_mill_alerts(spark, _logs(spark, root), run_folder(spark, "stream-device-mill"))
+    folder = run_folder(spark, "stream-device-mill")
+    return live.stream_device_mill_alerts(spark, _staged(spark, root, folder), folder)
 
 
 def stream_daily_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -56,5 +66,5 @@ def stream_late_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_watchlist_hits(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
-    return live.stream_watchlist_hits(spark, _logs(spark, root), lay.identities, lay.raw.watchlist,
-                                      run_folder(spark, "stream-watchlist"))
+    folder = run_folder(spark, "stream-watchlist")
+    return live.stream_watchlist_hits(spark, _staged(spark, root, folder), lay.identities, lay.raw.watchlist, folder)

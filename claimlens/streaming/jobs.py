@@ -104,17 +104,19 @@ LATE_AFTER = "24 hours"
 WATERMARK_DELAY = "25 hours"
 
 
-def stream_ip_velocity(spark: SparkSession, lines: DataFrame, folder: str, t: Thresholds = DEFAULT) -> DataFrame:
-    """Hourly distinct claimants per IP from the log stream, dropping lines over a day late.
-
-    Lateness is judged per line (received more than 24 hours after its event),
-    so it does not depend on batching; such lines go to a late-lines table.
-    The event-time watermark trails by 25 hours, past the lateness cut-off, and
-    bounds the window state.  Windows are updated in place; a window is
-    final once the watermark has passed its end.
+def stream_ip_velocity(spark: SparkSession, staged: DataFrame, folder: str, t: Thresholds = DEFAULT) -> DataFrame:
+    """Hourly distinct claimants per IP from the staged log stream, dropping lines over a day late.
+
+    ``staged`` is the stream of staged log rows (the output of
+    ``stream_stage_logs``), so lines are parsed once, upstream, and the
+    filters here read typed columns.  Lateness is judged per line (received
+    more than 24 hours after its event), so it does not depend on batching;
+    such lines go to a late-lines table.  The event-time watermark trails by
+    25 hours, past the lateness cut-off, and bounds the window state.
+    Windows are updated in place; a window is final once the watermark has
+    passed its end.
     """
-    parsed = parse_arrivals(lines).where("is_valid_json")
-    timed = parsed.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull())
+    timed = staged.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull())
     late = F.col("received_at") > F.col("event_timestamp") + F.expr(f"INTERVAL {LATE_AFTER}")
     kept = (timed.where(~late).withColumn("__event", F.col("event_timestamp").cast("timestamp"))
             .withWatermark("__event", WATERMARK_DELAY))
@@ -168,18 +170,18 @@ def _nth_first_arrival(first_seen: DataFrame, keys: list[str], n: int) -> DataFr
                .select(*keys, F.col("first.received_at").alias("alert_at"))
 
 
-def stream_device_mill_alerts(spark: SparkSession, lines: DataFrame, folder: str,
+def stream_device_mill_alerts(spark: SparkSession, staged: DataFrame, folder: str,
                               t: Thresholds = DEFAULT) -> DataFrame:
     """(IP, browser) pairs used by more than five claimants, alerted at the sixth claimant's first line.
 
-    State is one row per (pair, claimant) holding its first arrival (received_at,
+    ``staged`` is the stream of staged log rows.  State is one row per (pair,
+    claimant) holding its first arrival (received_at,
     file_name, line_no).  Each micro-batch publishes alerts for pairs that
     crossed the limit and were not alerted before, so every alert is
     published once; the returned table pairs each alert with the final
     claimant count.
     """
-    parsed = parse_arrivals(lines).where(F.col("is_valid_json") & F.col("ip_address").isNotNull()
-                                         & F.col("app_id").isNotNull())
+    parsed = staged.where(F.col("ip_address").isNotNull() & F.col("app_id").isNotNull())
     keys = ["ip_address", "browser"]
     first = parsed.groupBy(*keys, "app_id").agg(F.min(F.struct("received_at", "file_name", "line_no")).alias("first"))
     changes, alerts = f"{folder}/first_seen", f"{folder}/alerts"
@@ -208,11 +210,10 @@ def stream_device_mill_alerts(spark: SparkSession, lines: DataFrame, folder: str
     return crossed.join(final, cond, "inner").select(*keys, "alert_at", "claimants_final")
 
 
-def stream_watchlist_hits(spark: SparkSession, lines: DataFrame, identities: DataFrame, watchlist: DataFrame,
+def stream_watchlist_hits(spark: SparkSession, staged: DataFrame, identities: DataFrame, watchlist: DataFrame,
                           folder: str) -> DataFrame:
-    """Arriving sessions matching the watchlist, appended to an alert table exactly once."""
-    parsed = parse_arrivals(lines).where("is_valid_json").select(*staging.LOG_OUTPUT[1:])
-    hits = detectors.watchlist_sessions(identities, parsed, watchlist)
+    """Arriving staged sessions matching the watchlist, appended to an alert table exactly once."""
+    hits = detectors.watchlist_sessions(identities, staged.select(*staging.LOG_OUTPUT[1:]), watchlist)
     sink = f"{folder}/alerts"
     run_available(hits, f"{folder}/_checkpoint", sink=sink)
     return spark.read.parquet(sink).select("session_id", "app_id", "ip_address", "device_id", "event_timestamp",

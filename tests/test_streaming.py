@@ -12,7 +12,7 @@ from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.plans.layers import Layers
 from claimlens.sources.tables import LEDGER_COLUMNS
 from claimlens.streaming import jobs as live
-from claimlens.streaming.runtime import ledger_stream, log_stream
+from claimlens.streaming.runtime import file_stream, ledger_stream, log_stream
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -36,6 +36,12 @@ def log_files(lay):
     return f"{folder}/in"
 
 
+def _staged_stream(spark, log_files):
+    folder = tempfile.mkdtemp()
+    live.stream_stage_logs(spark, log_stream(spark, log_files), folder)
+    return file_stream(spark, f"{folder}/staged", live.STAGED_LOG_COLUMNS)
+
+
 def _same(a, b, columns):
     assert spark_rows(a, columns) == spark_rows(b, columns)
 
@@ -99,7 +105,7 @@ def test_late_logs_equal_batch(spark, lay, log_files):
 
 
 def test_ip_velocity_equals_batch(spark, lay, log_files):
-    got = live.stream_ip_velocity(spark, log_stream(spark, log_files), tempfile.mkdtemp())
+    got = live.stream_ip_velocity(spark, _staged_stream(spark, log_files), tempfile.mkdtemp())
     rows = staging.stage_logs(lay.raw.web_logs, keep=("received_at",))
     kept = rows.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull()
                       & (F.col("received_at") <= F.col("event_timestamp") + F.expr("INTERVAL 24 HOURS")))
@@ -110,7 +116,7 @@ def test_ip_velocity_equals_batch(spark, lay, log_files):
 
 def test_device_mill_alerts_match_arrival_replay(spark, lay, log_files):
     got = {(r.ip_address, r.browser): (r.alert_at, r.claimants_final)
-           for r in live.stream_device_mill_alerts(spark, log_stream(spark, log_files), tempfile.mkdtemp()).collect()}
+           for r in live.stream_device_mill_alerts(spark, _staged_stream(spark, log_files), tempfile.mkdtemp()).collect()}
     rows = (staging.stage_logs(lay.raw.web_logs, keep=("file_name", "line_no", "received_at"))
             .where(F.col("log_json").isNotNull() & F.col("ip_address").isNotNull() & F.col("app_id").isNotNull())
             .select("ip_address", "browser", "app_id", "received_at", "file_name", "line_no").collect())
@@ -126,7 +132,7 @@ def test_device_mill_alerts_match_arrival_replay(spark, lay, log_files):
 
 
 def test_watchlist_hits_equal_sessions(spark, lay, log_files):
-    got = live.stream_watchlist_hits(spark, log_stream(spark, log_files), lay.identities, lay.raw.watchlist,
+    got = live.stream_watchlist_hits(spark, _staged_stream(spark, log_files), lay.identities, lay.raw.watchlist,
                                      tempfile.mkdtemp())
     want = detectors.watchlist_sessions(lay.identities, lay.logs, lay.raw.watchlist)
     _same(got, want, ["session_id", "app_id", "ip_address", "device_id", "event_timestamp", "matched_entries"])
