@@ -1,9 +1,11 @@
 """Identity history: a validity-interval (SCD2) table and a current-state table.
 
 Plain Parquet has no MERGE, so each applied batch writes a complete new
-version of the table into its own folder and then appends the batch number to
-a commit log.  A batch is never written over its own input, a committed batch
-is skipped, and a restart resumes from the last committed version.
+version of the table into a fresh folder and then appends the batch number
+and that folder to a commit log.  A batch is never written over its own
+input, nothing is overwritten, a committed batch is skipped, and a restart
+resumes from the last committed version (an uncommitted folder of a stopped
+run is never read).
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import clean, digits_only, ntz, trim_spaces
-from claimlens.sources.bronze import committed
+from claimlens.sources.storage import append_commits, new_attempt, read_commits
 
 HISTORY_COLUMNS = ("app_id", "street_address", "city", "valid_from", "valid_to", "is_current")
 CURRENT_COLUMNS = ("app_id", "full_name", "sin_hash", "street_address", "city", "postal_code", "phone_clean",
@@ -99,12 +101,12 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, times:
     Returns the latest committed version and the keys found in conflict in
     the batches applied by this run.
     """
-    done = committed(spark, table)
-    last = None
+    done = read_commits(spark, table)
+    last, last_time, state = None, None, None
     if done is not None:
-        last = done.agg(F.max("batch_no")).first()[0]
-    state = spark.read.parquet(f"{table}/v{last}") if last is not None else None
-    last_time = done.agg(F.max("batch_at")).first()[0] if done is not None else None
+        newest = done.orderBy(F.col("batch_no").desc()).first()
+        last, last_time = newest["batch_no"], newest["batch_at"]
+        state = spark.read.parquet(newest["path"])
     conflicts = None
     for batch_no, batch_at in _batches(times):
         if last is not None and batch_no <= last:
@@ -115,10 +117,10 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, times:
         bad = bad.withColumn("batch_no", F.lit(batch_no))
         conflicts = bad if conflicts is None else conflicts.unionByName(bad)
         nxt = step(state, rows, batch_no, batch_at)
-        nxt.select(*columns).write.mode("overwrite").parquet(f"{table}/v{batch_no}")
-        spark.createDataFrame([(batch_no, batch_at)], "batch_no int, batch_at timestamp_ntz") \
-             .write.mode("append").parquet(f"{table}/_commits")
-        state = spark.read.parquet(f"{table}/v{batch_no}")
+        path = f"{table}/v{batch_no}-{new_attempt()}"
+        nxt.select(*columns).write.parquet(path)
+        append_commits(spark, table, [(batch_no, batch_at, path)], "batch_no int, batch_at timestamp_ntz, path string")
+        state = spark.read.parquet(path)
         last, last_time = batch_no, batch_at
     if state is None:
         raise ValueError("no identity batch to apply")

@@ -86,9 +86,9 @@ def claims_fact(ledger_with_merchant: DataFrame, history: DataFrame, logs: DataF
 
 
 def write_claims_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by month (yyyymm of date_key)."""
+    """Write the fact to a new folder, partitioned by month (yyyymm of date_key)."""
     (fact.withColumn("date_month", (F.col("date_key") / 100).cast("int"))
-     .write.mode("overwrite").partitionBy("date_month").parquet(path))
+     .write.partitionBy("date_month").parquet(path))
 
 
 def clinic_dim(ledger_with_merchant: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Layers:
     def _stored(self, name: str, build) -> DataFrame:
         path = f"{self._folder}/{name}"
         if self.silver is None:
-            build().write.mode("overwrite").parquet(path)
+            build().write.parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property

@@ -1,18 +1,20 @@
 """The full build: raw tables through bronze, silver, gold and history, in dependency order.
 
-Every table is written to its layer's namespace, ``<warehouse>/<LAYER>/<table>``,
-and downstream tables read the published upstream tables back from storage,
-so each intermediate is computed once per run and the lineage is cut at
-every layer.  A run records each published table in its manifest; a run that
+Every table is written to its layer's namespace of the run,
+``<warehouse>/runs/<run>/<LAYER>/<table>-<attempt>``, and downstream tables
+read the published upstream tables back from storage, so each intermediate
+is computed once per run and the lineage is cut at every layer.  A run
+records each published table and its folder in the run log; a run that
 stopped part way is resumed by the next call, which skips what it already
-published, and a completed run is followed by a full rebuild of everything
-except the history, which only applies batches it has not seen.
+published, and a completed run is followed by a full rebuild into a new run
+namespace, which replaces the earlier outputs as the published ones.  Bronze
+landing and the history are shared by all runs: they only add the batches
+and files they have not seen.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
 from claimlens.operators import fusion, history, marts, quality, scoring, staging
 from claimlens.sources import bronze
-from claimlens.sources.bronze import _path_exists
+from claimlens.sources.storage import new_attempt, path_exists
 from claimlens.sources.tables import RawTables, WEB_LOG_COLUMNS
 
 LAYERS = ("BRONZE", "SILVER_STAGING", "SILVER_WAREHOUSE", "GOLD", "SNAPSHOTS")
@@ -34,46 +36,58 @@ class Refresh:
         self.runs = f"{self.warehouse}/_runs"
         self.run_id, self.done = self._open_run()
 
-    def _open_run(self) -> tuple[str, set[str]]:
-        if _path_exists(self.spark, self.runs):
+    def _open_run(self) -> tuple[str, dict[str, str]]:
+        if path_exists(self.spark, self.runs):
             log = self.spark.read.parquet(self.runs)
             last = log.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).first()
             finished = log.where((F.col("run_id") == last["run_id"]) & (F.col("event") == "finished")).count()
             if not finished:
-                tables = {r["table_name"] for r in
+                tables = {r["table_name"]: r["path"] for r in
                           log.where((F.col("run_id") == last["run_id"]) & (F.col("event") == "published")).collect()}
                 return last["run_id"], tables
-        run_id = uuid.uuid4().hex[:12]
+        run_id = new_attempt()
         self._log(run_id, "started", None)
-        return run_id, set()
+        return run_id, {}
 
-    def _log(self, run_id: str, event: str, table: str | None, layer: str | None = None, rows: int | None = None):
+    def _log(self, run_id: str, event: str, table: str | None, layer: str | None = None, rows: int | None = None,
+             path: str | None = None):
         self.spark.createDataFrame(
-            [(run_id, event, layer, table, rows, dt.datetime.now())],
-            "run_id string, event string, layer string, table_name string, row_count bigint, started_at timestamp_ntz",
+            [(run_id, event, layer, table, rows, path, dt.datetime.now())],
+            "run_id string, event string, layer string, table_name string, row_count bigint, path string, "
+            "started_at timestamp_ntz",
         ).coalesce(1).write.mode("append").parquet(self.runs)
 
-    def path(self, layer: str, name: str) -> str:
+    def shared(self, layer: str, name: str) -> str:
+        """Folder of a table shared by all runs (bronze landing, history)."""
         return f"{self.warehouse}/{layer}/{name}"
 
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.path(layer, name)
+        path = self.done[name]
         if name == "ingest_identities":
             return bronze.read_identities(self.spark, path)
         if name == "ingest_web_logs":
             return bronze.read_web_logs(self.spark, path)
+        if name == "ingest_ledger":
+            return bronze.read_ledger(self.spark, path)
         return self.spark.read.parquet(path)
 
-    def publish(self, layer: str, name: str, build) -> None:
-        """Write a table unless this run already published it, then record its row count."""
+    def publish(self, layer: str, name: str, build, shared: bool = False) -> None:
+        """Write a table unless this run already published it, then record its folder and row count.
+
+        ``build`` returns the DataFrame to write into a fresh folder of the run,
+        or, for a shared table, lands its rows itself and returns None.
+        """
         if name in self.done:
             return
-        result = build()
-        if isinstance(result, DataFrame):
-            result.write.mode("overwrite").parquet(self.path(layer, name))
+        if shared:
+            path = self.shared(layer, name)
+            build(path)
+        else:
+            path = f"{self.warehouse}/runs/{self.run_id}/{layer}/{name}-{new_attempt()}"
+            build().write.parquet(path)
+        self.done[name] = path
         rows = self.read(layer, name).count()
-        self._log(self.run_id, "published", name, layer, rows)
-        self.done.add(name)
+        self._log(self.run_id, "published", name, layer, rows, path)
 
     def report(self) -> DataFrame:
         log = self.spark.read.parquet(self.runs)
@@ -87,15 +101,15 @@ def gold_refresh(spark: SparkSession, raw: RawTables, warehouse: str, as_of: dt.
     """Run (or resume) the build and return one row per published table: layer, table_name, row_count."""
     run = Refresh(spark, raw, warehouse, as_of, t)
     b = "BRONZE"
-    run.publish(b, "ingest_identities", lambda: bronze.land_identities(
-        bronze.identity_extracts(raw.identities, raw.identity_batches), run.path(b, "ingest_identities")) and None)
-    run.publish(b, "ingest_ledger", lambda: bronze.land_ledger(raw.ledger, run.path(b, "ingest_ledger")) and None)
-    run.publish(b, "ingest_web_logs", lambda: bronze.land_web_logs(
-        raw.web_logs, run.path(b, "ingest_web_logs"), run.path(b, "log_quarantine")) and None)
-    bronze_ids = bronze.read_identities(spark, run.path(b, "ingest_identities"))
+    run.publish(b, "ingest_identities", lambda path: bronze.land_identities(
+        bronze.identity_extracts(raw.identities, raw.identity_batches), path), shared=True)
+    run.publish(b, "ingest_ledger", lambda path: bronze.land_ledger(raw.ledger, path), shared=True)
+    run.publish(b, "ingest_web_logs", lambda path: bronze.land_web_logs(
+        raw.web_logs, path, run.shared(b, "log_quarantine")), shared=True)
+    bronze_ids = run.read(b, "ingest_identities")
     first_extract = bronze_ids.where(F.col("batch_no") == 1).drop("batch_no", "batch_at")
     bronze_ledger = run.read(b, "ingest_ledger")
-    bronze_logs = bronze.read_web_logs(spark, run.path(b, "ingest_web_logs")).select(*WEB_LOG_COLUMNS)
+    bronze_logs = run.read(b, "ingest_web_logs").select(*WEB_LOG_COLUMNS)
 
     s = "SILVER_STAGING"
     run.publish(s, "stage_identities", lambda: staging.stage_identities(first_extract, t))
@@ -122,7 +136,7 @@ def gold_refresh(spark: SparkSession, raw: RawTables, warehouse: str, as_of: dt.
         providers, "provider_key", "provider_name", "mcc_code", "total_claimants_served"))
 
     run.publish("SNAPSHOTS", "identity_snapshot", lambda: history.identity_snapshot(
-        spark, bronze_ids, run.path("SNAPSHOTS", "identity_snapshot_versions"))[0])
+        spark, bronze_ids, run.shared("SNAPSHOTS", "identity_snapshot_versions"))[0])
     run._log(run.run_id, "finished", None)
     return run.report().where(F.col("layer").isin(*LAYERS))
 

@@ -1,10 +1,10 @@
 """Bronze landing: raw rows kept unchanged, with lineage, restartable without duplicates.
 
-Each landing writes its rows with dynamic partition overwrite into partitions
-of its own landing batch, then appends one row to a commit log.  Readers see
-only committed batches.  A run that stops part way leaves an uncommitted batch
-that the next run overwrites, so a restart neither loses nor repeats rows, and
-a batch (or file) already committed is skipped.
+Every landing appends its rows as a new attempt partition and then records
+the attempt in the table's commit log; readers see committed attempts only.
+A run that stops part way leaves an uncommitted attempt that is never read,
+the next run lands the same batches or files again under a new attempt, and
+batches or files already committed are skipped.  Nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -16,32 +16,18 @@ from pyspark.sql import functions as F
 
 from claimlens.config import FIRST_BATCH_AT, FIRST_BATCH_NO
 from claimlens.functions.parse import json_problem, ntz
+from claimlens.sources.storage import (
+    ATTEMPT,
+    append_commits,
+    child_dirs,
+    committed_rows,
+    new_attempt,
+    read_commits,
+    utc_now,
+    write_attempt,
+)
 from claimlens.sources.tables import IDENTITY_COLUMNS, LEDGER_COLUMNS, WEB_LOG_COLUMNS
 
-COMMITS = "_commits"
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def committed(spark: SparkSession, table: str) -> DataFrame | None:
-    """The commit log of a bronze table, or None before its first commit."""
-    path = f"{table}/{COMMITS}"
-    return spark.read.parquet(path) if _path_exists(spark, path) else None
-
-
-def _commit(spark: SparkSession, table: str, rows: list[tuple], schema: str) -> None:
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
-
-
-def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
 
 def identity_extracts(identities: DataFrame, identity_batches: DataFrame,
                       first_batch_no: int = FIRST_BATCH_NO, first_batch_at: dt.datetime = FIRST_BATCH_AT) -> DataFrame:
@@ -56,34 +42,44 @@ def identity_extracts(identities: DataFrame, identity_batches: DataFrame,
 def land_identities(extracts: DataFrame, table: str) -> DataFrame:
     """Append the batches of ``extracts`` not yet committed to the bronze identity table.
 
-    The table is partitioned by batch_no.  Batch numbers already committed are
-    skipped; the rest are written (replacing any partial earlier attempt) and
+    The table is partitioned by attempt and batch_no.  Batch numbers already
+    committed are skipped; the others are written as one attempt and
     committed together.
     """
     spark = extracts.sparkSession
-    done = committed(spark, table)
-    todo = extracts if done is None else extracts.join(done.select("batch_no"), "batch_no", "left_anti")
-    batches = [r[0] for r in todo.select("batch_no").distinct().collect()]
+    done = read_commits(spark, table)
+    todo = extracts if done is None else extracts.join(done.select("batch_no").distinct(), "batch_no", "left_anti")
+    batches = sorted(r[0] for r in todo.select("batch_no").distinct().collect())
     if batches:
-        _write_batch(todo, table, ["batch_no"])
-        now = dt.datetime.now()
-        _commit(spark, table, [(int(b), now) for b in sorted(batches)], "batch_no int, committed_at timestamp_ntz")
+        attempt = new_attempt()
+        write_attempt(todo, table, attempt, ("batch_no",))
+        append_commits(spark, table, [(int(b), attempt, utc_now()) for b in batches],
+                       f"batch_no int, {ATTEMPT} string, committed_at timestamp_ntz")
     return read_identities(spark, table)
 
 
 def read_identities(spark: SparkSession, table: str) -> DataFrame:
     """Committed rows of the bronze identity table, in source column order."""
-    done = committed(spark, table)
-    rows = spark.read.parquet(table)
-    if done is not None:
-        rows = rows.join(F.broadcast(done.select("batch_no").distinct()), "batch_no", "left_semi")
+    rows = committed_rows(spark, table, ("batch_no", ATTEMPT))
+    if rows is None:
+        return spark.createDataFrame([], "batch_no int, batch_at timestamp_ntz, " +
+                                     ", ".join(f"{c} string" for c in IDENTITY_COLUMNS))
     return rows.select(F.col("batch_no").cast("int"), F.col("batch_at").cast("timestamp_ntz"), *IDENTITY_COLUMNS)
 
 
 def land_ledger(raw_ledger: DataFrame, table: str) -> DataFrame:
-    """Replace the bronze ledger in full with the raw rows, unchanged."""
-    raw_ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(table)
-    return raw_ledger.sparkSession.read.parquet(table).select(*LEDGER_COLUMNS)
+    """Land the raw ledger in full as a new committed version; the newest version is the bronze ledger."""
+    spark = raw_ledger.sparkSession
+    attempt = new_attempt()
+    write_attempt(raw_ledger.select(*LEDGER_COLUMNS), table, attempt)
+    append_commits(spark, table, [(attempt, utc_now())], f"{ATTEMPT} string, committed_at timestamp_ntz")
+    return read_ledger(spark, table)
+
+
+def read_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed version of the bronze ledger."""
+    latest = read_commits(spark, table).agg(F.max(ATTEMPT)).first()[0]
+    return spark.read.parquet(table).where(F.col(ATTEMPT) == latest).select(*LEDGER_COLUMNS)
 
 
 def mark_lines(web_logs: DataFrame) -> DataFrame:
@@ -96,48 +92,45 @@ def mark_lines(web_logs: DataFrame) -> DataFrame:
 def land_web_logs(web_logs: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append log lines of files not yet landed, routing invalid lines to the quarantine table.
 
-    Both tables are partitioned by landing_date and landing batch.  Files
-    already committed are skipped; a stopped run's batch is overwritten by the
-    next run, which reuses its batch number.
+    Both tables are partitioned by attempt and landing_date.  Files already
+    committed are skipped; lines of an attempt that was never committed are
+    landed again under a new attempt.
     """
     spark = web_logs.sparkSession
-    done = committed(spark, table)
-    batch = 1
-    todo = web_logs
-    if done is not None:
-        batch = (done.agg(F.max("landing_batch")).first()[0] or 0) + 1
-        todo = web_logs.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    marked = mark_lines(todo).withColumn("landing_batch", F.lit(batch))
-    files = [r[0] for r in todo.select("file_name").distinct().collect()]
+    done = read_commits(spark, table)
+    todo = web_logs if done is None else web_logs.join(done.select("file_name").distinct(), "file_name", "left_anti")
+    files = sorted(r[0] for r in todo.select("file_name").distinct().collect())
     if files:
-        marked = marked.persist()
-        _write_batch(marked.drop("reason"), table, ["landing_date", "landing_batch"])
-        _write_batch(marked.where(~F.col("is_valid_json"))
-                     .select(*WEB_LOG_COLUMNS, "reason", "landing_date", "landing_batch"),
-                     quarantine, ["landing_date", "landing_batch"])
+        attempt = new_attempt()
+        marked = mark_lines(todo).persist()
+        write_attempt(marked.drop("reason"), table, attempt, ("landing_date",))
+        write_attempt(marked.where(~F.col("is_valid_json")).select(*WEB_LOG_COLUMNS, "reason", "landing_date"),
+                      quarantine, attempt, ("landing_date",))
         marked.unpersist()
-        now = dt.datetime.now()
-        _commit(spark, table, [(f, batch, now) for f in sorted(files)],
-                "file_name string, landing_batch int, committed_at timestamp_ntz")
+        append_commits(spark, table, [(f, attempt, utc_now()) for f in files],
+                       f"file_name string, {ATTEMPT} string, committed_at timestamp_ntz")
     return read_web_logs(spark, table)
 
 
-def _committed_batches(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    done = committed(spark, table)
+def _committed_attempts(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    done = read_commits(spark, table)
     if done is None:
         return rows.limit(0)
-    return rows.join(F.broadcast(done.select("landing_batch").distinct()), "landing_batch", "left_semi")
+    return rows.join(F.broadcast(done.select(ATTEMPT).distinct()), ATTEMPT, "left_semi")
 
 
 def read_web_logs(spark: SparkSession, table: str) -> DataFrame:
     """Committed rows of the bronze log table."""
-    rows = _committed_batches(spark, table, spark.read.parquet(table))
+    rows = _committed_attempts(spark, table, spark.read.parquet(table))
     return rows.select(*WEB_LOG_COLUMNS, "landing_date", "is_valid_json")
 
 
 def read_quarantine(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
     """Committed rows of the quarantine table, as log_quarantine lists them."""
-    rows = _committed_batches(spark, table, spark.read.parquet(quarantine))
+    if not child_dirs(spark, quarantine):
+        return spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp_ntz, value string, "
+                                         "reason string")
+    rows = _committed_attempts(spark, table, spark.read.parquet(quarantine))
     return rows.select(*WEB_LOG_COLUMNS, "reason")
 
 

@@ -1,11 +1,12 @@
 """Stream sources, runs to completion and exactly-once batch tables.
 
-Micro-batch outputs go through ``foreachBatch`` into a folder per batch id,
-written with overwrite.  A batch replayed after a restart has the same id
-and replaces its own folder, so the table holds each batch once; together
-with the query checkpoint this makes the sinks exactly-once.  Tables updated
-in place keep one change row per key and batch, and readers take each key's
-latest change.
+Micro-batch outputs go through ``foreachBatch`` and are appended as a
+partition (batch id, attempt).  A batch replayed after a restart has the same
+id and is written again under a new attempt; readers take one attempt per
+batch id (a replay computes the same rows), so the table holds each batch
+once and nothing is overwritten.  Together with the query checkpoint this
+makes the sinks exactly-once.  Tables updated in place keep one change row
+per key and batch, and readers take each key's latest change.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.sources.bronze import _path_exists
+from claimlens.sources.storage import ATTEMPT, child_dirs, is_dir, new_attempt
 from claimlens.sources.tables import LEDGER_COLUMNS, WEB_LOG_COLUMNS
 
 BATCH_COLUMN = "batch_id"
@@ -24,12 +25,6 @@ BATCH_COLUMN = "batch_id"
 FILES_PER_TRIGGER = 1
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
-
-
 def file_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """A streaming read of the Parquet files under ``path`` with the schema of the files already there.
 
@@ -38,7 +33,7 @@ def file_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     """
     schema = spark.read.parquet(path).select(*columns).schema
     watched = path.rstrip("/")
-    if not _is_dir(spark, watched):
+    if not is_dir(spark, watched):
         watched = f"{watched[:-1]}[{watched[-1]}]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(watched)
 
@@ -70,15 +65,33 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the folder of its batch id, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+    """Append one micro-batch's rows under its batch id and a new attempt."""
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(new_attempt()))
+     .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT).parquet(table))
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows written by ``write_batch`` (an empty frame of ``schema`` before the first batch)."""
-    if not _path_exists(spark, table):
+    """All rows written by ``write_batch``, one attempt per batch id.
+
+    A second attempt of a batch exists only when an earlier one did not
+    finish, and the stream moves on only after an attempt finishes, so the
+    newest attempt of each batch is the complete one.  Attempts are listed
+    on the driver: one entry per micro-batch and attempt, not per row.  An
+    empty frame of ``schema`` is returned before the first batch.
+    """
+    chosen = []
+    for batch_dir in child_dirs(spark, table):
+        if not batch_dir.startswith(f"{BATCH_COLUMN}="):
+            continue
+        attempts = sorted(a.split("=", 1)[1] for a in child_dirs(spark, f"{table}/{batch_dir}")
+                          if a.startswith(f"{ATTEMPT}="))
+        if attempts:
+            chosen.append((int(batch_dir.split("=", 1)[1]), attempts[-1]))
+    if not chosen:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
-    return spark.read.parquet(table)
+    picks = F.broadcast(spark.createDataFrame(chosen, f"{BATCH_COLUMN} long, {ATTEMPT} string"))
+    rows = spark.read.parquet(table).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    return rows.join(picks, [BATCH_COLUMN, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -165,3 +165,19 @@ def test_claims_fact_matches_brute_force_lookups(spark, lay):
     got = [(r.transaction_id, r.app_id, r.transaction_at, r.claimant_valid_from, r.street_address, r.last_device_id,
             r.last_ip_address, r.last_seen_at) for r in fact.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_full_build_resumes_after_a_stop_and_rebuilds_after_a_finish(spark, lay):
+    from claimlens.plans import refresh
+    warehouse = tempfile.mkdtemp() + "/warehouse"
+    # A run that stops after landing bronze: open it, publish one layer, never finish.
+    stopped = refresh.Refresh(spark, lay.raw, warehouse, refresh.DEFAULT_AS_OF, refresh.DEFAULT)
+    stopped.publish("BRONZE", "ingest_ledger", lambda path: bronze.land_ledger(lay.raw.ledger, path), shared=True)
+    resumed = refresh.gold_refresh(spark, lay.raw, warehouse)
+    counts = {r.table_name: r.row_count for r in resumed.collect()}
+    assert len(counts) == 16 and counts["ingest_ledger"] == lay.raw.ledger.count()
+    log = spark.read.parquet(f"{warehouse}/_runs")
+    assert log.where("event = 'started'").count() == 1
+    rebuilt = {r.table_name: r.row_count for r in refresh.gold_refresh(spark, lay.raw, warehouse).collect()}
+    assert rebuilt == counts
+    assert spark.read.parquet(f"{warehouse}/_runs").where("event = 'finished'").count() == 2
