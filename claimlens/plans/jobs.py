@@ -1,4 +1,4 @@
-"""Jobs of the reference build: staging, warehouse models, gold marts and data tests.
+"""Core jobs: staging, warehouse models, gold marts and data tests.
 
 Each job takes a Spark session and a data root holding the raw tables and
 returns the table it publishes.
