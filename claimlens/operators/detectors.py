@@ -27,7 +27,7 @@ STREET_SUFFIXES = (
 )
 
 # Unit forms of an address: "N - REST", "UNIT N, REST" and "REST APT N".
-_UNIT_DASH = r"^([0-9]+)\s*-\s*(.+)$"
+_UNIT_DASH = r"^([0-9]+)\s+-\s+(.+)$"
 _UNIT_PREFIX = r"^UNIT\s+([0-9]+)\s*,\s*(.+)$"
 _UNIT_SUFFIX = r"^(.+?)\s+APT\s+([0-9]+)$"
 
@@ -294,14 +294,14 @@ _BUILDING_SQL = r"""
 ADDRESSES_CTE = rf""",
 addr_parts AS (
   SELECT app_id, street_address, postal_code, last_name,
-         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s*-\s*(.+)')
-                THEN regexp_extract(street_address, '^([0-9]+)\s*-\s*(.+)$', 1)
+         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s+-\s+(.+)')
+                THEN regexp_extract(street_address, '^([0-9]+)\s+-\s+(.+)$', 1)
               WHEN regexp_full_match(street_address, 'UNIT\s+([0-9]+)\s*,\s*(.+)')
                 THEN regexp_extract(street_address, '^UNIT\s+([0-9]+)\s*,\s*(.+)$', 1)
               WHEN regexp_full_match(street_address, '(.+?)\s+APT\s+([0-9]+)')
                 THEN regexp_extract(street_address, '^(.+?)\s+APT\s+([0-9]+)$', 2) END AS unit,
-         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s*-\s*(.+)')
-                THEN regexp_extract(street_address, '^([0-9]+)\s*-\s*(.+)$', 2)
+         CASE WHEN regexp_full_match(street_address, '([0-9]+)\s+-\s+(.+)')
+                THEN regexp_extract(street_address, '^([0-9]+)\s+-\s+(.+)$', 2)
               WHEN regexp_full_match(street_address, 'UNIT\s+([0-9]+)\s*,\s*(.+)')
                 THEN regexp_extract(street_address, '^UNIT\s+([0-9]+)\s*,\s*(.+)$', 2)
               WHEN regexp_full_match(street_address, '(.+?)\s+APT\s+([0-9]+)')

@@ -114,7 +114,9 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, times:
         if last_time is not None and batch_at < last_time:
             raise ValueError(f"batch {batch_no} goes back in time")
         rows, bad = split_conflicts(batches_df.where(F.col("batch_no") == batch_no))
-        bad = bad.withColumn("batch_no", F.lit(batch_no))
+        bad = bad.withColumn("batch_no", F.lit(batch_no).cast("int"))
+        # Keys left unchanged by this batch because its rows disagree, kept as a report.
+        bad.write.mode("append").parquet(f"{table}/_conflicts")
         conflicts = bad if conflicts is None else conflicts.unionByName(bad)
         nxt = step(state, rows, batch_no, batch_at)
         path = f"{table}/v{batch_no}-{new_attempt()}"

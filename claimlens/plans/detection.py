@@ -7,9 +7,10 @@ returns the table it publishes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import detectors, evidence, marts, reports, scoring
-from claimlens.plans.layers import Layers, evidence_of
+from claimlens.plans.layers import Layers, evidence_of, published
 
 
 def canonical_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +49,8 @@ def double_billing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return detectors.dedup_ledger(Layers(spark, root).raw.ledger)
+    """The de-duplicated ledger, written as a silver table."""
+    return published(spark, detectors.dedup_ledger(Layers(spark, root).raw.ledger), "dedup_ledger", "SILVER_WAREHOUSE")
 
 
 def watchlist_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +68,9 @@ def evidence_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def referral_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The referral queue, published as a gold table."""
     ev = evidence_of(Layers(spark, root))
-    return evidence.referral_flags(ev, evidence.evidence_scores(ev))
+    return published(spark, evidence.referral_flags(ev, evidence.evidence_scores(ev)), "referral_flags", "GOLD")
 
 
 def triangulate(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +111,9 @@ def ip_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_severity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_severity(Layers(spark, root).ledger)
+    """Category severity report, published; read by dollars descending."""
+    table = published(spark, reports.category_severity(Layers(spark, root).ledger), "category_severity", "GOLD")
+    return table.orderBy(F.col("dollars").desc(), F.col("merchant_category").asc())
 
 
 def exposure_summary(spark: SparkSession, root: str) -> DataFrame:

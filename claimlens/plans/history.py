@@ -51,8 +51,12 @@ def claimant_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claims_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The claims fact, written partitioned by month of date_key and read back."""
     lay = Layers(spark, root)
-    return star.claims_fact(lay.ledger_with_merchant, snapshot_history(spark, root), lay.logs)
+    fact = star.claims_fact(lay.ledger_with_merchant, snapshot_history(spark, root), lay.logs)
+    path = run_folder(spark, "claims-fact")
+    star.write_claims_fact(fact, path)
+    return spark.read.parquet(path).select(*star.FACT_COLUMNS)
 
 
 def clinic_dim(spark: SparkSession, root: str) -> DataFrame:

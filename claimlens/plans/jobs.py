@@ -6,10 +6,15 @@ returns the table it publishes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import fusion, marts, quality
-from claimlens.plans.layers import Layers
+from claimlens.plans.layers import Layers, published
+
+log = logging.getLogger(__name__)
 
 
 def stage_identities(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +58,18 @@ def claimant_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claimant_risk(spark: SparkSession, root: str) -> DataFrame:
-    return marts.claimant_risk(Layers(spark, root).scores)
+    """Gold claimant risk table, published."""
+    return published(spark, marts.claimant_risk(Layers(spark, root).scores), "claimant_risk", "GOLD")
 
 
 def provider_status(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).provider_status
+    """Gold provider dimension, published, followed by its two data tests (failures are logged)."""
+    table = published(spark, Layers(spark, root).provider_status, "provider_status", "GOLD")
+    duplicates = quality.check_unique(table, "provider_key").count()
+    missing = quality.check_not_null(table, "provider_key", "provider_name").count()
+    if duplicates or missing:
+        log.warning("provider_key data tests failed: %d duplicated keys, %d rows without a key", duplicates, missing)
+    return table
 
 
 def provider_status_attributed(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +78,10 @@ def provider_status_attributed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Gold daily velocity mart, published; read newest day first."""
     lay = Layers(spark, root)
-    return marts.daily_velocity(lay.logs, lay.scores, lay.as_of, lay.t)
+    table = published(spark, marts.daily_velocity(lay.logs, lay.scores, lay.as_of, lay.t), "daily_velocity", "GOLD")
+    return table.orderBy(F.col("activity_date").desc())
 
 
 def daily_velocity_attributed(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +90,10 @@ def daily_velocity_attributed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Gold daily exposure mart, published; read newest day first, then tier descending."""
     lay = Layers(spark, root)
-    return marts.fraud_exposure(lay.ledger, lay.logs, lay.scores)
+    table = published(spark, marts.fraud_exposure(lay.ledger, lay.logs, lay.scores), "fraud_exposure", "GOLD")
+    return table.orderBy(F.col("event_date").desc(), F.col("risk_tier").desc())
 
 
 def fraud_exposure_attributed(spark: SparkSession, root: str) -> DataFrame:

@@ -78,3 +78,10 @@ def evidence_of(lay: Layers):
     """Per-claimant evidence flags over the layers of one root."""
     from claimlens.operators import evidence
     return evidence.claimant_evidence(lay.identities, lay.ledger, lay.ledger_with_merchant, lay.logs, lay.t)
+
+
+def published(spark: SparkSession, df: DataFrame, name: str, layer: str) -> DataFrame:
+    """Store a job's result as a table in its layer's namespace and return the stored rows."""
+    from claimlens.sources.files import publish
+    path = publish(df, name, kind="table", root=run_folder(spark, "published"), layer=layer)
+    return spark.read.parquet(path)
