@@ -13,6 +13,9 @@ from claimlens.functions.parse import (
     event_time,
     is_json_object,
     ntz,
+    epoch_seconds,
+    from_epoch_seconds,
+    hour_start,
 )
 from claimlens.functions.numeric import round2_ratio
 
@@ -33,5 +36,8 @@ __all__ = [
     "event_time",
     "is_json_object",
     "ntz",
+    "epoch_seconds",
+    "from_epoch_seconds",
+    "hour_start",
     "round2_ratio",
 ]

@@ -30,6 +30,22 @@ def ntz(moment: dt.datetime) -> Column:
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp, computed without any time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The zone-less timestamp that many seconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("SECOND", seconds, ntz(EPOCH))
+
+
+def hour_start(ts: Column) -> Column:
+    """A zone-less timestamp truncated to its hour, independent of the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def ledger_amount(c: Column) -> Column:
     """Decimal(18,2) from text with an optional leading minus and at most 2 decimals."""
     return F.when(c.rlike(_AMOUNT), c.try_cast("decimal(18,2)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import clean
+from claimlens.functions import clean, hour_start
 from claimlens.operators.staging import staged_ctes
 
 FACT_COLUMNS = (
@@ -28,7 +28,7 @@ def last_seen_before(payments: DataFrame, logs: DataFrame) -> DataFrame:
     window over one (claimant, hour) then takes the running maximum of
     (time, device, IP) up to each payment.  Payments keep their row count.
     """
-    hour = F.date_trunc("HOUR", F.col("__t")).cast("timestamp_ntz")
+    hour = hour_start(F.col("__t"))
     rec = F.struct(F.col("__t").alias("ts"), F.col("device_id").alias("device_id"),
                    F.col("ip_address").alias("ip_address"))
     rec_type = "struct<ts:timestamp_ntz,device_id:string,ip_address:string>"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
+from claimlens.functions import epoch_seconds, from_epoch_seconds
 from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.sources.bronze import mark_lines
 from claimlens.sources.tables import LEDGER_COLUMNS, WEB_LOG_COLUMNS
@@ -118,11 +119,13 @@ def stream_ip_velocity(spark: SparkSession, staged: DataFrame, folder: str, t: T
     """
     timed = staged.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull())
     late = F.col("received_at") > F.col("event_timestamp") + F.expr(f"INTERVAL {LATE_AFTER}")
-    kept = (timed.where(~late).withColumn("__event", F.col("event_timestamp").cast("timestamp"))
+    # The watermark needs an instant: the zone-less event time is read as that wall-clock time in UTC, so
+    # hour windows line up with the zone-less hours whatever the session time zone is.
+    kept = (timed.where(~late).withColumn("__event", F.timestamp_seconds(epoch_seconds(F.col("event_timestamp"))))
             .withWatermark("__event", WATERMARK_DELAY))
     windows = kept.groupBy("ip_address", F.window("__event", "1 hour").alias("w")).agg(
         F.collect_set("app_id").alias("__apps"), F.count(F.lit(1)).alias("events"))
-    windows = windows.select("ip_address", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+    windows = windows.select("ip_address", from_epoch_seconds(F.unix_seconds(F.col("w.start"))).alias("window_start"),
                              F.size("__apps").cast("long").alias("claimants"), "events")
     changes = f"{folder}/windows"
     run_available(windows, f"{folder}/_checkpoint", lambda df, bid: write_batch(df, changes, bid),

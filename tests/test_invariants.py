@@ -47,3 +47,19 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert outs[0] == outs[1]
+
+
+def test_hour_buckets_ignore_the_session_time_zone(spark):
+    from claimlens.plans import streams
+    root = data_root("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    outs = []
+    try:
+        for tz in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for job in (history.claims_fact, streams.stream_ip_velocity):
+                df = job(spark, root)
+                outs.append(spark_rows(df, df.columns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert outs[0] == outs[2] and outs[1] == outs[3]
