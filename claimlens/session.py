@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# splits skewed partitions at run time, and zone-less timestamps are read in UTC.
+# splits skewed partitions at run time, zone-less timestamps are read in UTC,
+# and streaming state lives in RocksDB, so large de-duplication and per-day
+# state spills to local disk instead of executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
