@@ -1,6 +1,6 @@
 """Self-join of documents on the Jaccard similarity of their word n-grams, with a prefix tree.
 
-Every document is a set of n-gram hashes in one global order (by hash).  The
+Every document is a set of n-gram hashes, ordered from rare to frequent.  The
 join finds all links of at least the wanted similarity, as far as they change
 which documents hang together, without pairing up the members of a group:
 
@@ -97,15 +97,19 @@ def _pack(words: int):
 
 
 class PrefixTree:
-    """Sets of ascending gram hashes, stored by common beginnings."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-        self.sets = sets
+    """Sets of ascending gram ranks (rarest first), stored by common beginnings."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sets, self.percent = sets, percent
+        self.by_rare: dict[int, list[int]] = {}
+        for i, s in enumerate(sets):
+            for gram in s[:_slack(len(s), percent) + 1].tolist():
+                self.by_rare.setdefault(gram, []).append(i)
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
         self.root = self._node(order, 0) if order else None
 
     def _node(self, ids: list[int], depth: int) -> tuple:
-        """(grams of this stretch, depth after it, shortest and longest set below, sets ending here, children)."""
+        """(grams of this stretch, depth after it, shortest and longest set below, all sets below, those ending here, children)."""
         first, last = self.sets[ids[0]], self.sets[ids[-1]]
         most = min(len(first), len(last))
         apart = np.flatnonzero(first[depth:most] != last[depth:most])
@@ -121,20 +125,22 @@ class PrefixTree:
             children.append(self._node(ids[at:to], end))
             at = to
         sizes = [len(self.sets[i]) for i in ids]
-        return first[depth:end], end, min(sizes), max(sizes), here, children
+        return first[depth:end], end, min(sizes), max(sizes), set(ids), here, children
 
-    def similar(self, grams: np.ndarray, percent: int, skip) -> Iterator[int]:
-        """Stored sets whose Jaccard similarity with ``grams`` is at least ``percent``, but for those skipped."""
-        n = len(grams)
-        stack = [(self.root, 0, 0)] if self.root and n else []
+    def similar(self, grams: np.ndarray, skip) -> Iterator[int]:
+        """Stored sets whose Jaccard similarity with ``grams`` is high enough, but for those skipped."""
+        n, percent = len(grams), self.percent
+        # Similar sets have one of their rarest grams in common.
+        wanted = {i for gram in grams[:_slack(n, percent) + 1].tolist() for i in self.by_rare.get(gram, ()) if not skip(i)}
+        stack = [(self.root, 0, 0)] if wanted else []
 
         def reachable(shared: int, used: int, depth: int, shortest: int, longest: int) -> bool:
             best = min(max(n - used + depth, shortest), longest)
             return (100 + percent) * (shared + min(n - used, best - depth)) >= percent * (n + best)
 
         while stack:
-            (stretch, end, shortest, longest, here, children), shared, used = stack.pop()
-            if not children and all(skip(i) for i in here):
+            (stretch, end, shortest, longest, below, here, children), shared, used = stack.pop()
+            if wanted.isdisjoint(below):
                 continue
             depth = end - len(stretch)
             for at in range(0, len(stretch), BLOCK):
@@ -147,17 +153,25 @@ class PrefixTree:
                     break
             else:
                 for i in here:
-                    if (100 + percent) * shared >= percent * (n + end) and not skip(i):
+                    if i in wanted and (100 + percent) * shared >= percent * (n + end) and not skip(i):
                         yield i
                 stack.extend((child, shared, used) for child in children)
 
 
+def _rare_first(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Each set as ascending ranks of its grams, where grams of fewer sets rank lower."""
+    grams, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(grams), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(grams))
+    return [np.sort(part) for part in np.split(rank[at], np.cumsum([len(s) for s in sets])[:-1])]
+
+
 def _walk(percent: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        """Links that join components, between the tree members and all sets of one slice of a family."""
+        """Links from each set of a slice to the least of those it hangs together with, as far as the tree tells."""
         ids, comps = table.column("doc_id").to_pylist(), table.column("component").to_pylist()
         in_tree, probes = table.column("in_tree").to_pylist(), table.column("probes").to_pylist()
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table.column("grams")]
+        sets = _rare_first([np.frombuffer(x.as_py(), dtype=np.uint64) for x in table.column("grams")])
         parent = {c: c for c in comps}
 
         def root(c: int) -> int:
@@ -166,14 +180,19 @@ def _walk(percent: int):
                 c = parent[c]
             return c
 
-        members = [i for i, t in enumerate(in_tree) if t]
-        tree = PrefixTree([sets[i] for i in members])
-        links = []
-        for i, grams in enumerate(sets):
-            if probes[i]:
-                for m in tree.similar(grams, percent, lambda m: root(comps[members[m]]) == root(comps[i])):
-                    parent[root(comps[i])] = root(comps[members[m]])
-                    links.append((ids[i], ids[members[m]]))
+        stored_sets = [i for i, t in enumerate(in_tree) if t]
+        for at in range(0, len(stored_sets), TREE_MEMBERS):
+            members = stored_sets[at:at + TREE_MEMBERS]
+            tree = PrefixTree([sets[i] for i in members], percent)
+            for i, ranks in enumerate(sets):
+                # Two tree members meet once: when the later one walks.
+                if probes[i] and (not in_tree[i] or i >= members[0]):
+                    for m in tree.similar(ranks, lambda m: root(comps[members[m]]) == root(comps[i])):
+                        parent[root(comps[i])] = root(comps[members[m]])
+        least: dict[int, int] = {}
+        for i, c in zip(ids, comps):
+            least[root(c)] = min(i, least.get(root(c), i))
+        links = [(i, least[root(c)]) for i, c in zip(ids, comps) if i != least[root(c)]]
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()),
                          "dst": pa.array([b for _, b in links], pa.int64())})
     return run
@@ -194,12 +213,15 @@ def _families(packed: DataFrame, percent: int) -> DataFrame:
             .where("place <= slack + 1 - (total - listed)").select("doc_id", "gram"))
     rare = stored(rare, "rare-grams")
     hubs = rare.groupBy("gram").agg(F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    edges = rare.join(hubs, "gram").select(F.col("doc_id").alias("src"), "dst").distinct()
+    # A document leads to a few hubs; they are tied to the least of them, which leaves far fewer links to follow.
+    led = rare.join(hubs, "gram").groupBy("doc_id").agg(F.array_distinct(F.collect_list("dst")).alias("hubs"))
+    edges = led.select(F.explode(F.array_union("hubs", F.array("doc_id"))).alias("src"), F.array_min("hubs").alias("dst")) \
+               .where("src != dst").distinct()
     return least_labels(edges).select(F.col("node").alias("doc_id"), F.col("label").alias("family"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) that give the components of all sets (family, doc_id, grams) of each family."""
+def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, label) of all sets (family, doc_id, grams) that link with others of their family; label is the least id."""
     spark = sets.sparkSession
     waiting = sets.withColumn("component", F.col("doc_id"))
     links = None
@@ -215,9 +237,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         plan = stored(families.join(others, "family").select(
             "family", F.col("top.component").alias("largest"), F.col("one.doc_id").alias("chosen"),
             F.ceil(F.col("bytes") / (2 * TREE_BYTES)).cast("int").alias("slices"),
-            F.least(F.lit(TREE_BYTES) / F.col("bytes"), F.lit(TREE_MEMBERS) / F.col("n")).alias("share")), "tree-plan")
+            (F.lit(TREE_BYTES) / F.col("bytes")).alias("share")), "tree-plan")
         if plan.isEmpty():
-            return links if links is not None else spark.createDataFrame([], "src long, dst long")
+            return least_labels(links) if links is not None else spark.createDataFrame([], "node long, label long")
         # All but the largest component take turns as tree members; small families do so in one round.
         unit = (F.xxhash64("doc_id", F.lit(7)) / F.lit(2.0 ** 64)) + 0.5
         round_sets = waiting.join(plan, "family").withColumn(
@@ -227,9 +249,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         dealt = round_sets.withColumn("slice", F.explode(F.when(
             F.col("in_tree"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own)))) \
             .select("family", "slice", "doc_id", "component", "in_tree", (own == F.col("slice")).alias("probes"), "grams")
+        whole = links is None and plan.where("share < 1").isEmpty()
         found = stored(dealt.groupBy("family", "slice").applyInArrow(_walk(percent), "src long, dst long"), "tree-links")
+        if whole:  # every family fitted one tree, so its links lead to the least member already
+            return found.select(F.col("src").alias("node"), F.col("dst").alias("label"))
         links = found if links is None else links.unionByName(found)
-        left = round_sets.where(~F.col("in_tree"))
+        left = round_sets.where(~F.col("in_tree") & (F.col("share") < 1))
         waiting = stored(left.drop("component").join(
             least_labels(links).select(F.col("node").alias("doc_id"), F.col("label").alias("component")),
             "doc_id", "left").select("family", "doc_id", "grams", F.coalesce("component", "doc_id").alias("component")),
@@ -274,13 +299,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     families = _families(join_narrow(probes, hopeful, "doc_id"), percent)
     families = stored(families, "gram-families")
     sets = map_batches(join_narrow(texts, families.select("doc_id"), "doc_id"), _pack(words), "doc_id long, grams binary")
-    links = _links(stored(sets.join(families, "doc_id"), "family-sets"), percent)
+    labels = _components(stored(sets.join(families, "doc_id"), "family-sets"), percent)
 
     # Copies of one set hang on its first document.
     copies = described.join(classes.where("copies > 1").select("key_a", "key_b", "first_id"), ["key_a", "key_b"]) \
                       .where("n_shingles > 0").select("doc_id", "first_id")
     firsts = described.select("doc_id", "n_shingles").join(copies, "doc_id", "left") \
                       .withColumn("first_id", F.coalesce("first_id", "doc_id"))
-    labels = least_labels(links).select(F.col("node").alias("first_id"), "label")
-    return firsts.join(labels, "first_id", "left") \
+    return firsts.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left") \
                  .select("doc_id", "n_shingles", F.coalesce("label", "first_id").alias("component_id"))
