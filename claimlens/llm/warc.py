@@ -59,7 +59,7 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     step = max(1, sum(map(len, records)) // SAMPLE_BYTES)
     sample = [r[:zstandard.BLOCKSIZE_MAX] for r in records[::step]]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, sample)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=200, d=8)
     except zstandard.ZstdError:
         return zstandard.ZstdCompressionDict(b"".join(sample)[-DICTIONARY_BYTES:],
                                              dict_type=zstandard.DICT_TYPE_RAWCONTENT)
