@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.llm.storage import stored
+
 #: Weak candidates and their complements may be this many characters apart.
 SCOPE = 200
 
@@ -83,7 +85,7 @@ def document_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     with commas between.  Null and empty texts have none.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = find_spans(texts)
+    spans = stored(find_spans(texts), "secret-spans")
     strong = spans.where(F.col("kind").isin([k for k, *_ in STRONG]))
     order = F.element_at(F.create_map(*[F.lit(x) for pair in _ORDER.items() for x in pair]), F.col("kind"))
     per_doc = strong.unionByName(linked_candidates(spans, scope)).groupBy("doc_id").agg(
