@@ -76,16 +76,18 @@ def is_json_object(text: Column) -> Column:
     """True when the text, outer white space ignored, is one JSON object with no repeated key.
 
     ``try_parse_json`` rejects repeated keys but ignores text after the first
-    value, so the line is also parsed as the only element of an array: any
-    trailing text breaks that array.
+    value, so the line is also parsed as the only element of an array, and as
+    the first of two: trailing text breaks one of those arrays, even if it
+    starts by closing the first.
     """
     return _syntax_object(text) & F.try_parse_json(text).isNotNull()
 
 
 def _syntax_object(text: Column) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    followed = F.concat(F.lit("["), text, F.lit(",1]"))
     return F.coalesce(
-        (F.json_array_length(wrapped) == 1) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+        (F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
         F.lit(False),
     )
 

@@ -99,18 +99,24 @@ def run_versions(spark: SparkSession, table: str, batches_df: DataFrame, times:
     """Apply every uncommitted batch in order, one new table version per batch.
 
     Returns the latest committed version and the keys found in conflict in
-    the batches applied by this run.
+    the batches applied by this run.  A batch that turns up after a later one
+    was applied stops the run: the history has to be built anew with it.
     """
     done = read_commits(spark, table)
     last, last_time, state = None, None, None
+    applied = set()
     if done is not None:
+        # One row per extract batch.
+        applied = {r["batch_no"] for r in done.select("batch_no").distinct().collect()}
         newest = done.orderBy(F.col("batch_no").desc()).first()
         last, last_time = newest["batch_no"], newest["batch_at"]
         state = spark.read.parquet(newest["path"])
     conflicts = None
     for batch_no, batch_at in _batches(times):
-        if last is not None and batch_no <= last:
+        if batch_no in applied:
             continue
+        if last is not None and batch_no < last:
+            raise ValueError(f"batch {batch_no} arrived after batch {last} was applied; build {table} anew")
         if last_time is not None and batch_at < last_time:
             raise ValueError(f"batch {batch_no} goes back in time")
         rows, bad = split_conflicts(batches_df.where(F.col("batch_no") == batch_no))
