@@ -32,7 +32,9 @@ from claimlens.llm.components import least_labels
 from claimlens.llm.storage import join_narrow, map_batches, stored
 from claimlens.llm.words import NON_SPACE, column_words, mix, shingles
 
+#: Sets that act as tree members in one round, by bytes and by number; a slice has up to twice as many that walk.
 TREE_BYTES = 4 << 20
+TREE_SETS = 2000
 TREE_MEMBERS = 400
 BLOCK = 128
 _EMPTY = np.zeros(0, dtype=np.uint64)
@@ -99,12 +101,13 @@ def _pack(words: int):
 class PrefixTree:
     """Sets of ascending gram ranks (rarest first), stored by common beginnings."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sets, self.percent = sets, percent
-        self.by_rare: dict[int, list[int]] = {}
+    def __init__(self, sets: list[np.ndarray], groups: list[int], percent: int):
+        """``groups`` names what each set is known to hang together with."""
+        self.sets, self.groups, self.percent = sets, groups, percent
+        self.by_rare: dict[int, dict[int, list[int]]] = {}
         for i, s in enumerate(sets):
             for gram in s[:_slack(len(s), percent) + 1].tolist():
-                self.by_rare.setdefault(gram, []).append(i)
+                self.by_rare.setdefault(gram, {}).setdefault(groups[i], []).append(i)
         order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
         self.root = self._node(order, 0) if order else None
 
@@ -128,10 +131,11 @@ class PrefixTree:
         return first[depth:end], end, min(sizes), max(sizes), set(ids), here, children
 
     def similar(self, grams: np.ndarray, skip) -> Iterator[int]:
-        """Stored sets whose Jaccard similarity with ``grams`` is high enough, but for those skipped."""
+        """Stored sets whose Jaccard similarity with ``grams`` is high enough, but for those of groups to skip."""
         n, percent = len(grams), self.percent
         # Similar sets have one of their rarest grams in common.
-        wanted = {i for gram in grams[:_slack(n, percent) + 1].tolist() for i in self.by_rare.get(gram, ()) if not skip(i)}
+        wanted = {i for gram in grams[:_slack(n, percent) + 1].tolist()
+                  for group, members in self.by_rare.get(gram, {}).items() if not skip(group) for i in members}
         stack = [(self.root, 0, 0)] if wanted else []
 
         def reachable(shared: int, used: int, depth: int, shortest: int, longest: int) -> bool:
@@ -153,7 +157,7 @@ class PrefixTree:
                     break
             else:
                 for i in here:
-                    if i in wanted and (100 + percent) * shared >= percent * (n + end) and not skip(i):
+                    if i in wanted and (100 + percent) * shared >= percent * (n + end) and not skip(self.groups[i]):
                         yield i
                 stack.extend((child, shared, used) for child in children)
 
@@ -169,6 +173,8 @@ def _rare_first(sets: list[np.ndarray]) -> list[np.ndarray]:
 def _walk(percent: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         """Links from each set of a slice to the least of those it hangs together with, as far as the tree tells."""
+        # In this order two tree members meet in just one slice: that where the later one walks.
+        table = table.sort_by("doc_id")
         ids, comps = table.column("doc_id").to_pylist(), table.column("component").to_pylist()
         in_tree, probes = table.column("in_tree").to_pylist(), table.column("probes").to_pylist()
         sets = _rare_first([np.frombuffer(x.as_py(), dtype=np.uint64) for x in table.column("grams")])
@@ -181,19 +187,22 @@ def _walk(percent: int):
             return c
 
         stored_sets = [i for i, t in enumerate(in_tree) if t]
-        for at in range(0, len(stored_sets), TREE_MEMBERS):
-            members = stored_sets[at:at + TREE_MEMBERS]
-            tree = PrefixTree([sets[i] for i in members], percent)
+        at, size = 0, 25
+        while at < len(stored_sets):
+            # The first trees are small: they join most copies, which later trees then skip as one group.
+            members = stored_sets[at:at + size]
+            tree = PrefixTree([sets[i] for i in members], [root(comps[i]) for i in members], percent)
             for i, ranks in enumerate(sets):
-                # Two tree members meet once: when the later one walks.
                 if probes[i] and (not in_tree[i] or i >= members[0]):
-                    for m in tree.similar(ranks, lambda m: root(comps[members[m]]) == root(comps[i])):
+                    for m in tree.similar(ranks, lambda group: root(group) == root(comps[i])):
                         parent[root(comps[i])] = root(comps[members[m]])
+            at, size = at + size, min(2 * size, TREE_MEMBERS)
         least: dict[int, int] = {}
         for i, c in zip(ids, comps):
             least[root(c)] = min(i, least.get(root(c), i))
         links = [(i, least[root(c)]) for i, c in zip(ids, comps) if i != least[root(c)]]
-        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()),
+        return pa.table({"family": pa.array([key[0].as_py()] * len(links), pa.int64()),
+                         "src": pa.array([a for a, _ in links], pa.int64()),
                          "dst": pa.array([b for _, b in links], pa.int64())})
     return run
 
@@ -222,26 +231,27 @@ def _families(packed: DataFrame, percent: int) -> DataFrame:
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) of all sets (family, doc_id, grams) that link with others of their family; label is the least id."""
-    spark = sets.sparkSession
     waiting = sets.withColumn("component", F.col("doc_id"))
-    links = None
+    stars = links = None
+    turn = 0
     while True:
         parts = waiting.groupBy("family", "component").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.length("grams")).alias("bytes"),
             F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")).alias("one"))
         families = parts.groupBy("family").agg(
-            F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.max(F.struct("n", "component")).alias("top"),
+            F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.max(F.struct("n", "component", "bytes")).alias("top"),
             F.count(F.lit(1)).alias("components")).where("components > 1")
         others = parts.join(families.select("family", "top"), "family").where("component != top.component") \
                       .groupBy("family").agg(F.min("one").alias("one"))
         plan = stored(families.join(others, "family").select(
             "family", F.col("top.component").alias("largest"), F.col("one.doc_id").alias("chosen"),
-            F.ceil(F.col("bytes") / (2 * TREE_BYTES)).cast("int").alias("slices"),
-            (F.lit(TREE_BYTES) / F.col("bytes")).alias("share")), "tree-plan")
-        if plan.isEmpty():
-            return least_labels(links) if links is not None else spark.createDataFrame([], "node long, label long")
+            F.ceil(F.greatest(F.col("bytes") / (2 * TREE_BYTES), F.col("n") / (2 * TREE_SETS))).cast("int").alias("slices"),
+            F.least(TREE_BYTES / (F.col("bytes") - F.col("top.bytes")),
+                    TREE_SETS / (F.col("n") - F.col("top.n"))).alias("share")), "tree-plan")
+        if turn and plan.isEmpty():
+            break
         # All but the largest component take turns as tree members; small families do so in one round.
-        unit = (F.xxhash64("doc_id", F.lit(7)) / F.lit(2.0 ** 64)) + 0.5
+        unit = (F.xxhash64("doc_id", F.lit(turn)) / F.lit(2.0 ** 64)) + 0.5
         round_sets = waiting.join(plan, "family").withColumn(
             "in_tree", (F.col("component") != F.col("largest"))
             & ((F.col("share") >= 1) | (unit < F.col("share")) | (F.col("doc_id") == F.col("chosen"))))
@@ -249,16 +259,27 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
         dealt = round_sets.withColumn("slice", F.explode(F.when(
             F.col("in_tree"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own)))) \
             .select("family", "slice", "doc_id", "component", "in_tree", (own == F.col("slice")).alias("probes"), "grams")
-        whole = links is None and plan.where("share < 1").isEmpty()
-        found = stored(dealt.groupBy("family", "slice").applyInArrow(_walk(percent), "src long, dst long"), "tree-links")
-        if whole:  # every family fitted one tree, so its links lead to the least member already
-            return found.select(F.col("src").alias("node"), F.col("dst").alias("label"))
-        links = found if links is None else links.unionByName(found)
+        found = stored(dealt.groupBy("family", "slice").applyInArrow(_walk(percent), "family long, src long, dst long"),
+                       "tree-links")
+        if not turn:
+            # Links of a family that was one slice with one tree lead to the least member already.
+            large = plan.where("share < 1 or slices > 1").select("family")
+            stars = found.join(large, "family", "left_anti").select(F.col("src").alias("node"), F.col("dst").alias("label"))
+            if large.isEmpty():
+                return stars
+            links = found.join(large, "family", "left_semi").select("src", "dst")
+        else:
+            links = links.unionByName(found.select("src", "dst"))
+        labels = least_labels(links)
         left = round_sets.where(~F.col("in_tree") & (F.col("share") < 1))
         waiting = stored(left.drop("component").join(
-            least_labels(links).select(F.col("node").alias("doc_id"), F.col("label").alias("component")),
+            labels.select(F.col("node").alias("doc_id"), F.col("label").alias("component")),
             "doc_id", "left").select("family", "doc_id", "grams", F.coalesce("component", "doc_id").alias("component")),
             "tree-waiting")
+        # The labels so far stand for all links found so far.
+        links = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+        turn += 1
+    return stars.unionByName(labels)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
