@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.plans.layers import Layers
 from claimlens.session import run_folder
 from claimlens.streaming import jobs as live
-from claimlens.streaming.runtime import file_stream, ledger_stream, log_stream
+from claimlens.streaming.runtime import batch_stream, ledger_stream, log_stream
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +28,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 def _staged(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Stage the arriving lines once into a silver folder and stream the staged rows from there."""
     live.stream_stage_logs(spark, _logs(spark, root), f"{folder}/silver")
-    return file_stream(spark, f"{folder}/silver/staged", live.STAGED_LOG_COLUMNS)
+    return batch_stream(spark, f"{folder}/silver/staged", live.STAGED_LOG_COLUMNS)
 
 
 def stream_stage_logs(spark: SparkSession, root: str) -> DataFrame:

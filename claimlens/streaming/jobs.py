@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
-from claimlens.functions import epoch_seconds, from_epoch_seconds
+from claimlens.functions import hour_start
 from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.sources.bronze import mark_lines
 from claimlens.sources.tables import LEDGER_COLUMNS, WEB_LOG_COLUMNS
@@ -102,7 +102,6 @@ def stream_daily_spend_alerts(spark: SparkSession, payments: DataFrame, folder:
 
 
 LATE_AFTER = "24 hours"
-WATERMARK_DELAY = "25 hours"
 
 
 def stream_ip_velocity(spark: SparkSession, staged: DataFrame, folder: str, t: Thresholds = DEFAULT) -> DataFrame:
@@ -111,31 +110,39 @@ def stream_ip_velocity(spark: SparkSession, staged: DataFrame, folder: str, t: T
     ``staged`` is the stream of staged log rows (the output of
     ``stream_stage_logs``), so lines are parsed once, upstream, and the
     filters here read typed columns.  Lateness is judged per line (received
-    more than 24 hours after its event), so it does not depend on batching;
-    such lines go to a late-lines table.  The event-time watermark trails by
-    25 hours, past the lateness cut-off, and bounds the window state.
-    Windows are updated in place; a window is final once the watermark has
-    passed its end.
+    more than 24 hours after its event), never by what arrived before it.
+    Each micro-batch appends its line counts per (IP, hour, claimant), and
+    the windows are summed up from these once the available lines are
+    through.  So the result does not depend on the order or the batches in
+    which lines arrive, and no state is kept between batches.  Late lines are
+    counted per landing day; see ``late_line_counts``.
     """
     timed = staged.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull())
     late = F.col("received_at") > F.col("event_timestamp") + F.expr(f"INTERVAL {LATE_AFTER}")
-    # The watermark needs an instant: the zone-less event time is read as that wall-clock time in UTC, so
-    # hour windows line up with the zone-less hours whatever the session time zone is.
-    kept = (timed.where(~late).withColumn("__event", F.timestamp_seconds(epoch_seconds(F.col("event_timestamp"))))
-            .withWatermark("__event", WATERMARK_DELAY))
-    windows = kept.groupBy("ip_address", F.window("__event", "1 hour").alias("w")).agg(
-        F.collect_set("app_id").alias("__apps"), F.count(F.lit(1)).alias("events"))
-    windows = windows.select("ip_address", from_epoch_seconds(F.unix_seconds(F.col("w.start"))).alias("window_start"),
-                             F.size("__apps").cast("long").alias("claimants"), "events")
-    changes = f"{folder}/windows"
-    run_available(windows, f"{folder}/_checkpoint", lambda df, bid: write_batch(df, changes, bid),
-                  output_mode="update")
-    late_rows = timed.where(late).select(*STAGED_LOG_COLUMNS)
-    run_available(late_rows, f"{folder}/_late_checkpoint", sink=f"{folder}/late_lines")
-    current = latest(read_batches(spark, changes, "ip_address string, window_start timestamp_ntz, claimants bigint, "
-                                                  "events bigint"),
-                     ["ip_address", "window_start"], ["claimants", "events"])
-    return current.withColumn("is_velocity_risk", F.col("claimants") > t.ip_recent_claimants)
+    # Late lines have no hour, which tells them apart below.
+    marked = timed.select("ip_address", "app_id", F.when(~late, hour_start(F.col("event_timestamp"))).alias("window_start"),
+                          F.to_date("received_at").alias("landing_date"))
+    counts, late_counts = f"{folder}/hour_counts", f"{folder}/late_lines"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(F.col("window_start").isNotNull())
+        write_batch(kept.groupBy("ip_address", "window_start", "app_id").agg(F.count(F.lit(1)).alias("events")),
+                    counts, batch_id)
+        dropped = batch.where(F.col("window_start").isNull())
+        write_batch(dropped.groupBy("landing_date").agg(F.count(F.lit(1)).alias("late_lines")), late_counts, batch_id)
+
+    run_available(marked, f"{folder}/_checkpoint", handle)
+    found = read_batches(spark, counts, "ip_address string, window_start timestamp_ntz, app_id string, events bigint")
+    per_claimant = found.groupBy("ip_address", "window_start", "app_id").agg(F.sum("events").alias("events"))
+    windows = per_claimant.groupBy("ip_address", "window_start").agg(F.count("app_id").alias("claimants"),
+                                                                     F.sum("events").alias("events"))
+    return windows.withColumn("is_velocity_risk", F.col("claimants") > t.ip_recent_claimants)
+
+
+def late_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(landing_date, late_lines) that ``stream_ip_velocity`` dropped in its runs with this folder."""
+    return read_batches(spark, f"{folder}/late_lines", "landing_date date, late_lines bigint") \
+        .groupBy("landing_date").agg(F.sum("late_lines").alias("late_lines"))
 
 
 def stream_late_logs(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
@@ -155,9 +162,6 @@ def stream_late_logs(spark: SparkSession, lines: DataFrame, folder: str) -> Data
                   ["landing_date"], ["rows", "late_rows", "untimed_rows", "max_delay_seconds"])
 
 
-ALERT_RANK = 6
-
-
 def _nth_first_arrival(first_seen: DataFrame, keys: list[str], n: int) -> DataFrame:
     """Per key, the n-th smallest first arrival, found without sorting a whole key in one task.
 

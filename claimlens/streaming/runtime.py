@@ -21,8 +21,8 @@ from claimlens.sources.storage import ATTEMPT, child_dirs, is_dir, new_attempt
 from claimlens.sources.tables import LEDGER_COLUMNS, WEB_LOG_COLUMNS
 
 BATCH_COLUMN = "batch_id"
-# Files read per micro-batch; arrivals are replayed in file order.
-FILES_PER_TRIGGER = 1
+# Input of one micro-batch: whole files of about this many bytes, one at least.
+BATCH_BYTES = 64 << 30
 
 
 def file_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -35,7 +35,17 @@ def file_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     watched = path.rstrip("/")
     if not is_dir(spark, watched):
         watched = f"{watched[:-1]}[{watched[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(watched)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(watched)
+
+
+def batch_stream(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """A streaming read of a table written by ``write_batch``, each batch once.
+
+    Attempts that a replay has written again are left out.  Start it after the
+    stream that writes the table has finished its run.
+    """
+    replayed = [a for _, attempts in _attempts(spark, table) for a in attempts[:-1]]
+    return file_stream(spark, table, [*columns, ATTEMPT]).where(~F.col(ATTEMPT).isin(replayed)).select(*columns)
 
 
 def log_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +80,17 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
      .write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT).parquet(table))
 
 
+def _attempts(spark: SparkSession, table: str) -> list[tuple[int, list[str]]]:
+    """Per batch id of a table its attempts, oldest first."""
+    found = []
+    for batch_dir in child_dirs(spark, table):
+        if batch_dir.startswith(f"{BATCH_COLUMN}="):
+            attempts = sorted(a.split("=", 1)[1] for a in child_dirs(spark, f"{table}/{batch_dir}")
+                              if a.startswith(f"{ATTEMPT}="))
+            found.append((int(batch_dir.split("=", 1)[1]), attempts))
+    return found
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows written by ``write_batch``, one attempt per batch id.
 
@@ -79,14 +100,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     on the driver: one entry per micro-batch and attempt, not per row.  An
     empty frame of ``schema`` is returned before the first batch.
     """
-    chosen = []
-    for batch_dir in child_dirs(spark, table):
-        if not batch_dir.startswith(f"{BATCH_COLUMN}="):
-            continue
-        attempts = sorted(a.split("=", 1)[1] for a in child_dirs(spark, f"{table}/{batch_dir}")
-                          if a.startswith(f"{ATTEMPT}="))
-        if attempts:
-            chosen.append((int(batch_dir.split("=", 1)[1]), attempts[-1]))
+    chosen = [(batch_id, attempts[-1]) for batch_id, attempts in _attempts(spark, table) if attempts]
     if not chosen:
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
     picks = F.broadcast(spark.createDataFrame(chosen, f"{BATCH_COLUMN} long, {ATTEMPT} string"))

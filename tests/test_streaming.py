@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.plans.layers import Layers
 from claimlens.sources.tables import LEDGER_COLUMNS
-from claimlens.streaming import jobs as live
-from claimlens.streaming.runtime import file_stream, ledger_stream, log_stream
+from claimlens.streaming import jobs as live, runtime
+from claimlens.streaming.runtime import BATCH_COLUMN, batch_stream, ledger_stream, log_stream, read_batches, write_batch
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -24,6 +24,11 @@ def _arrivals(df, order, parts, folder, first=None):
         ranked.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("append").parquet(folder)
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(runtime, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def lay(spark):
     return Layers(spark, data_root("odd"))
@@ -39,7 +44,7 @@ def log_files(lay):
 def _staged_stream(spark, log_files):
     folder = tempfile.mkdtemp()
     live.stream_stage_logs(spark, log_stream(spark, log_files), folder)
-    return file_stream(spark, f"{folder}/staged", live.STAGED_LOG_COLUMNS)
+    return batch_stream(spark, f"{folder}/staged", live.STAGED_LOG_COLUMNS)
 
 
 def _same(a, b, columns):
@@ -104,14 +109,27 @@ def test_late_logs_equal_batch(spark, lay, log_files):
     _same(got, want, ["landing_date", "rows", "late_rows", "untimed_rows", "max_delay_seconds"])
 
 
-def test_ip_velocity_equals_batch(spark, lay, log_files):
-    got = live.stream_ip_velocity(spark, _staged_stream(spark, log_files), tempfile.mkdtemp())
+@pytest.mark.parametrize("order, parts", [
+    ("received_at", 1), ("xxhash64(file_name, line_no)", 4), ("-unix_micros(cast(received_at as timestamp))", 4)],
+    ids=["one file", "shuffled files", "newest first"])
+def test_ip_velocity_equals_batch_in_any_order(spark, lay, order, parts):
+    folder, out = tempfile.mkdtemp(prefix="arrivals-velocity-"), tempfile.mkdtemp()
+    _arrivals(lay.raw.web_logs, [F.expr(order)], parts, f"{folder}/in")
+    live.stream_stage_logs(spark, log_stream(spark, f"{folder}/in"), folder)
+    # A batch that was written once more after a restart counts once.
+    staged = f"{folder}/staged"
+    again = read_batches(spark, staged, live.staged_schema()).where(F.col(BATCH_COLUMN) == 0).drop(BATCH_COLUMN)
+    write_batch(again, staged, 0)
+    got = live.stream_ip_velocity(spark, batch_stream(spark, staged, live.STAGED_LOG_COLUMNS), out)
     rows = staging.stage_logs(lay.raw.web_logs, keep=("received_at",))
     kept = rows.where(F.col("event_timestamp").isNotNull() & F.col("ip_address").isNotNull()
                       & (F.col("received_at") <= F.col("event_timestamp") + F.expr("INTERVAL 24 HOURS")))
     want = kept.groupBy("ip_address", F.date_trunc("HOUR", "event_timestamp").cast("timestamp_ntz").alias("window_start")) \
                .agg(F.count_distinct("app_id").alias("claimants"), F.count(F.lit(1)).alias("events"))
     _same(got, want, ["ip_address", "window_start", "claimants", "events"])
+    late = rows.where(F.col("ip_address").isNotNull()
+                      & (F.col("received_at") > F.col("event_timestamp") + F.expr("INTERVAL 24 HOURS")))
+    assert (live.late_line_counts(spark, out).agg(F.sum("late_lines")).first()[0] or 0) == late.count()
 
 
 def test_device_mill_alerts_match_arrival_replay(spark, lay, log_files):
