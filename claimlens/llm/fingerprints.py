@@ -1,11 +1,13 @@
 """Document fingerprints that tell how much two texts share: invertible Bloom lookup sketches.
 
 A text is cut into paragraphs: stretches of up to 24 characters between line
-breaks and punctuation.  A digest-based sample of them, never more than a few
-dozen for any length of text, is entered into a table of cells that hold
-counts and exclusive-or sums.  Two tables subtract cell by cell, so shared
-paragraphs vanish.  Peeling the difference recovers the digests that differ;
-if it gets stuck, it is tried again with a larger table.
+breaks and punctuation.  Their digests are all entered into a table of cells
+that hold counts and exclusive-or sums.  Two tables subtract cell by cell, so
+shared paragraphs vanish.  Peeling the difference recovers the digests that
+differ.  Tables are as large as the expected difference asks for, which small
+samples of the digests tell; if peeling gets stuck, a larger table is tried.
+Texts that share too little for a table to be smaller than their digests are
+compared digest by digest.
 
 Everything is made of built-in SQL functions.
 """
@@ -18,15 +20,18 @@ from pyspark.sql import functions as F
 from claimlens.llm.storage import join_narrow, stored
 
 PARAGRAPH = r"[^\n.!?,;|]{1,24}"
-#: A sample holds more than half of this many paragraphs, if the text has them, and about this many at most.
+#: About this many digests of a text at most, and more than half as many if it has them, tell the size of a difference.
 SAMPLE = 12
-#: Cells per third of a table: the fingerprint's own, then those tried when peeling fails.
-SIZES = (32, 128, 1024)
+#: Cells per third of a fingerprint's table, and the least for comparing two texts.
+THIRD = 32
+#: Cells per third for each digest expected to differ, in turn until peeling succeeds.
+ROOM = (0.5, 0.75)
 ROUNDS = 16
 #: Documents that one window of neighbours holds, about.
 BUCKET_DOCUMENTS = 2_000
 LEAVES = 512
-_CELLS = "array<struct<cell:int,n:int,key:bigint,check:bigint>>"
+_CELL = "struct<cell:int,n:int,key:bigint,check:bigint>"
+_ITEMS = "array<struct<n:int,key:bigint>>"
 
 
 def _let(value: Column, use) -> Column:
@@ -43,18 +48,23 @@ def _thinned(digests: Column, level: Column) -> Column:
     return F.filter(digests, lambda d: d.bitwiseAND(F.pow(F.lit(2), level).cast("long") - 1) == 0)
 
 
-def sample(digests: Column) -> Column:
-    """(count, level, digests): every 2 ** level-th digest by value, so that few remain."""
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.size(digests) / F.lit(float(SAMPLE))))).cast("int")
-    level = F.when(F.size(digests) == 0, F.lit(0)).otherwise(level)
-    return F.struct(F.size(digests).alias("count"), level.alias("level"), _thinned(digests, level).alias("digests"))
+def _expected(a: Column, b: Column) -> Column:
+    """About how many digests only one of two texts has, from every 2 ** level-th digest by value."""
+    most = F.greatest(F.size(a), F.size(b), F.lit(1))
+    level = F.greatest(F.lit(0), F.ceil(F.log2(most / F.lit(float(SAMPLE))))).cast("int")
 
+    def scaled(s: Column) -> Column:
+        apart = F.size(F.array_except(s["a"], s["b"])) + F.size(F.array_except(s["b"], s["a"]))
+        return apart * F.pow(F.lit(2), s["level"])
+    return _let(level, lambda n: _let(F.struct(
+        _thinned(a, n).alias("a"), _thinned(b, n).alias("b"), n.alias("level")), scaled))
 
-def _entries(items: Column, third: int) -> Column:
+
+def _entries(items: Column, third: Column) -> Column:
     """Three cell entries for each (n, key), one in each third of the table."""
-    return F.flatten(F.transform(items, lambda i: F.array(*[F.struct(
-        (F.pmod(F.shiftrightunsigned(i["key"], 10 + 17 * t), F.lit(third)) + t * third).cast("int").alias("cell"),
-        i["n"].alias("n"), i["key"].alias("key"), F.xxhash64(i["key"]).alias("check")) for t in range(3)])))
+    return F.flatten(F.transform(items, lambda i: _let(F.xxhash64(i["key"]), lambda check: F.array(*[F.struct(
+        (F.pmod(F.shiftrightunsigned(i["key"], 10 + 17 * t), third) + t * third).cast("int").alias("cell"),
+        i["n"].alias("n"), i["key"].alias("key"), check.alias("check")) for t in range(3)]))))
 
 
 def _signed(digests: Column, n: int) -> Column:
@@ -63,53 +73,65 @@ def _signed(digests: Column, n: int) -> Column:
 
 def _table(entries: Column) -> Column:
     """Entries of the same cell added up; cells that come to nothing are left out."""
-    def add(cells: Column, e: Column) -> Column:
-        last = F.try_element_at(cells, F.lit(-1))
-        both = F.struct(e["cell"].alias("cell"), (last["n"] + e["n"]).alias("n"),
-                        last["key"].bitwiseXOR(e["key"]).alias("key"), last["check"].bitwiseXOR(e["check"]).alias("check"))
-        return F.when(last["cell"] == e["cell"], F.concat(F.slice(cells, F.lit(1), F.size(cells) - 1), F.array(both))) \
-                .otherwise(F.concat(cells, F.array(e)))
-    return F.filter(F.aggregate(F.array_sort(entries), F.array().cast(_CELLS), add),
-                    lambda c: (c["n"] != 0) | (c["key"] != 0))
-
-
-def _peeled(difference: Column, third: int) -> Column:
-    """How many digests the difference of two tables holds; null if peeling gets stuck."""
+    def add(sum_: Column, e: Column) -> Column:
+        return F.struct(e["cell"].alias("cell"), (sum_["n"] + e["n"]).alias("n"),
+                        sum_["key"].bitwiseXOR(e["key"]).alias("key"), sum_["check"].bitwiseXOR(e["check"]).alias("check"))
+
+    def cells(s: Column) -> Column:
+        # Each cell's entries are a stretch; one running state for all would be copied whole with every entry.
+        last = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == F.size(s) - 1) | (
+            F.get(s, i)["cell"] != F.get(s, i + 1)["cell"]))
+        none = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(0)).cast(_CELL)
+        return _let(last, lambda ends: F.transform(ends, lambda end, k: _let(
+            F.when(k == 0, -1).otherwise(F.get(ends, k - 1)), lambda before: F.when(end - before == 1, F.get(s, end)).otherwise(
+                F.aggregate(F.slice(s, before + 2, end - before), none, add)))))
+    summed = _let(F.sort_array(entries), lambda s: F.when(F.size(s) == 0, F.array().cast(f"array<{_CELL}>")).otherwise(cells(s)))
+    return F.filter(summed, lambda c: (c["n"] != 0) | (c["key"] != 0))
+
+
+def _peeled(difference: Column, third: Column) -> Column:
+    """The (n, key) that the difference of two tables holds; null if peeling gets stuck."""
     def step(state: Column, _: Column) -> Column:
-        pure = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"]))),
-            lambda c: F.struct((-c["n"]).alias("n"), c["key"].alias("key"))))
+        pure = _let(F.filter(
+            state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"]))), lambda cells: F.concat(*[
+                _signed(F.array_distinct(F.transform(F.filter(cells, lambda c: c["n"] == n), lambda c: c["key"])), n)
+                for n in (1, -1)]))
+        out = lambda p: F.transform(p, lambda i: F.struct((-i["n"]).alias("n"), i["key"].alias("key")))
         peeled = _let(pure, lambda p: F.struct(
             F.when(F.size(p) == 0, state["cells"]).otherwise(
-                _table(F.concat(state["cells"], _entries(p, third)))).alias("cells"),
-            (state["found"] + F.size(p)).alias("found"), (F.size(p) > 0).alias("going")))
+                _table(F.concat(state["cells"], _entries(out(p), third)))).alias("cells"),
+            F.concat(state["found"], p).alias("found"), (F.size(p) > 0).alias("going")))
         return F.when(state["going"] & (F.size(state["cells"]) > 0), peeled).otherwise(state)
 
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("going"))
+    start = F.struct(difference.alias("cells"), F.array().cast(_ITEMS).alias("found"), F.lit(True).alias("going"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step,
                        lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
-def fingerprint(own: Column) -> Column:
-    """A text's sample as a string: paragraph count, level, and the cells cell.n.key.check in hexadecimal."""
-    cells = _table(_entries(_signed(own["digests"], 1), SIZES[0]))
-    return F.concat_ws("-", own["count"], own["level"], F.array_join(F.transform(cells, lambda c: F.concat_ws(
+def fingerprint(digests: Column) -> Column:
+    """All digests of a text as a string: their count, and the cells cell.n.key.check in hexadecimal."""
+    cells = _table(_entries(_signed(digests, 1), F.lit(THIRD)))
+    return F.concat_ws("-", F.size(digests), F.array_join(F.transform(cells, lambda c: F.concat_ws(
         ".", F.hex(c["cell"]), c["n"], F.hex(c["key"]), F.hex(c["check"]))), ","))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared part (0 to 1) of all paragraphs of two samples, from the peeled difference of their tables."""
-    level = F.greatest(a["level"], b["level"])
-    pair = F.struct(_thinned(a["digests"], level).alias("a"), _thinned(b["digests"], level).alias("b"))
+def apart(a: Column, b: Column) -> Column:
+    """(n, key) of every digest that only ``a`` (n = 1) or only ``b`` (n = -1) has, peeled from the difference of their tables."""
+    def recovered(c: Column) -> Column:
+        def tried(room: float) -> Column:
+            third = F.greatest(F.lit(THIRD), F.ceil(c["expected"] * room)).cast("int")
+            return _let(third, lambda t: F.when((t == THIRD) | (3 * t <= F.size(c["items"])),
+                                                _peeled(_table(_entries(c["items"], t)), t)))
+        # Also for digests that share all their cells, which no table tells apart.
+        plain = F.concat(_signed(F.array_except(a, b), 1), _signed(F.array_except(b, a), -1))
+        return F.coalesce(*map(tried, ROOM), plain)
+    return _let(F.struct(F.concat(_signed(a, 1), _signed(b, -1)).alias("items"), _expected(a, b).alias("expected")), recovered)
+
 
-    def compare(p: Column) -> Column:
-        total = F.size(p["a"]) + F.size(p["b"])
-        items = F.concat(_signed(p["a"], 1), _signed(p["b"], -1))
-        apart = F.coalesce(*[_peeled(_table(_entries(items, third)), third) for third in SIZES], total)
-        shared = _let(F.struct(total.alias("all"), apart.alias("apart")),
-                      lambda c: (c["all"] - c["apart"]) / (c["all"] + c["apart"]))
-        return F.when(total == 0, (a["count"] == b["count"]).cast("double")).otherwise(shared)
-    return _let(pair, compare)
+def likeness(a: Column, b: Column, differing: Column) -> Column:
+    """Shared part (0 to 1) of all digests of two texts, of which ``differing`` are in one only."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
 
 
 def _bucket(doc_id: Column, edges: list[int], parts: int) -> Column:
@@ -159,21 +181,27 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     first as many (or all) of the next document's, in descending order of
     doc_id; after the last comes the first.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next
-    (likeness to the edited version and to the next document).  Null texts
-    count as empty; two texts without paragraphs are alike if both have none.
-    ``doc_id`` must be unique and not null.
+    (likeness to the edited version and to the next document), and the digests
+    of the paragraphs that the edit took out (edited_lost) and brought in
+    (edited_gained).  Null texts count as empty; two texts without paragraphs
+    are alike.  ``doc_id`` must be unique and not null.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("digests", paragraphs(F.col("text"))).select("doc_id", "text", sample(F.col("digests")).alias("own"))
+    rows = rows.withColumn("own", paragraphs(F.col("text")))
     paired = with_next(rows, ["text", "own"]).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
+    own, other, following = F.col("own"), F.col("other"), F.col("next_own")
     edited = (paired.withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half)))
         .select("doc_id", "n_chars", "own", "next_own", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                paragraphs(F.col("edited")).alias("digests"))
-        .withColumn("other", sample(F.col("digests"))))
-    return edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                         fingerprint(F.col("other")).alias("edited_fingerprint"),
-                         likeness(F.col("own"), F.col("other")).alias("near_edited"),
-                         likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+                paragraphs(F.col("edited")).alias("other"))
+        .withColumn("changes", apart(own, other)))
+
+    def side(n: int) -> Column:
+        return F.transform(F.filter("changes", lambda i: i["n"] == n), lambda i: i["key"])
+    return edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"),
+                         fingerprint(other).alias("edited_fingerprint"),
+                         likeness(own, other, F.size("changes")).alias("near_edited"),
+                         _let(F.size(apart(own, following)), lambda n: likeness(own, following, n)).alias("near_next"),
+                         side(1).alias("edited_lost"), side(-1).alias("edited_gained"))
