@@ -14,32 +14,60 @@ from claimlens.llm import decontaminate, mixing, ngram_join, sharding, toxicity
 from claimlens.llm.storage import documents, join_narrow, stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is rejected."""
-    return join_narrow(docs, stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number of its own for every row: doc_id may be null or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The rows with their row key in place of the doc_id, for operators that tell rows apart by doc_id."""
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents without those whose row key is rejected (as doc_id)."""
+    gone = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected")
+    return join_narrow(keyed, gone, "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that do not score as toxic."""
+    keyed = _keyed(docs)
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    return _without(docs, toxicity.document_toxicity(docs, labels).where("predicted = 1"))
+    # A label holds for one row of its document, so that repeated rows do not count more in training.
+    first = keyed.groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    labels = stored(labels.join(first, "doc_id").withColumn("doc_id", F.col("row_key")).drop("row_key"), "keyed-labels")
+    return _without(keyed, toxicity.document_toxicity(_by_key(keyed), labels).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that is at least 80 % alike in five-word shingles: the one with the least doc_id."""
-    return _without(docs, ngram_join.similar_documents(docs, percent=80, words=5).where("component_id != doc_id"))
+    """One document of each group that is at least 80 % alike in five-word shingles: the one with the least doc_id.
+
+    Of rows with equal doc_id one stays; a null doc_id comes after all others.
+    """
+    keyed = _keyed(docs)
+    found = ngram_join.similar_documents(_by_key(keyed), percent=80, words=5).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    groups = found.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("stays"),
+        F.count(F.lit(1)).alias("n")).where("n > 1")
+    return _without(keyed, found.join(first, "component_id").where("row_key != stays").select(F.col("row_key").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
+    keyed = _keyed(docs)
     items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    return _without(docs, decontaminate.contaminated_documents(docs, items).where("n_hit > 0"))
+    return _without(keyed, decontaminate.contaminated_documents(_by_key(keyed), items).where("n_hit > 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, those of scarce sources repeated as often as the target weights ask for."""
-    more = mixing.mix_sources(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    return join_narrow(docs, stored(more, "repeats"), "doc_id", "left").select(
+    keyed = _keyed(docs)
+    more = mixing.mix_sources(_by_key(keyed)).groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    return join_narrow(keyed, stored(more, "repeats"), "row_key", "left").select(
         *docs.columns, F.explode(F.sequence(F.lit(1), F.coalesce("uses", F.lit(1)).cast("int"))).alias("use")).drop("use")
 
 
