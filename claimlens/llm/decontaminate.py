@@ -131,11 +131,13 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = 10) ->
               .where("rarest > 0")
               .withColumn("order", F.row_number().over(Window.partitionBy("window").orderBy("n", "place")))
               .where(F.col("order") <= ANCHORS))
-    anchors = stored(ranked.select("term", "window", "length", "place"), "anchors")
+    anchors = stored(ranked.select("term", "window", "length", "place", "order"), "anchors")
     postings = positional_index(texts, anchors.select("term"))
     meets = (postings.join(anchors, "term")
              .withColumn("start", F.col("position") - F.col("place")).where("start >= 0")
-             .groupBy("doc_id", "window", "start", "length").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("doc_id", "window", "start", "length")
+             # Rows repeated under one doc_id have each posting several times.
+             .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, order)"))).alias("n"))
              .where(F.col("n") == F.least(F.lit(ANCHORS), "length")))
     starts = stored(meets.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "window")).alias("starts")),
                     "phrase-starts")
