@@ -57,11 +57,12 @@ def find_spans(docs: DataFrame, forms=STRONG + PARTS) -> DataFrame:
 def linked_candidates(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak spans with both an identifier and an endpoint at most ``scope`` characters away.
 
-    Interval join: each complement is entered in every stretch of the text that
-    it can serve, so a weak span meets only those around it.
+    Interval join: weak spans are entered in every stretch of the text that they
+    touch, complements in every one that they can serve, so a weak span meets
+    only those around it.
     """
-    stretch = F.col("start").cast("long") / scope
-    weak = spans.where("kind = 'weak'").withColumn("stretch", F.floor(stretch))
+    weak = spans.where("kind = 'weak'").withColumn("stretch", F.explode(F.sequence(
+        F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     others = (spans.where("kind in ('access', 'user', 'endpoint')")
               .select("doc_id", F.when(F.col("kind") == "endpoint", "where").otherwise("who").alias("role"),
                       F.col("start").alias("from"), F.col("end").alias("to"))
