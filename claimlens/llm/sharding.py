@@ -1,8 +1,9 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents start spread evenly.  In each round they want to join the shard
-where most of their neighbours are, and as many may move as the shard's quota
-has room for.  At the end documents with the fewest neighbours nearby leave
+where most of their neighbours are.  Groups are admitted whole as far as the
+shard's quota has room for them; only a group larger than that is split.  This
+goes on while it brings neighbours together.  At the end documents with the fewest neighbours nearby leave
 overfull shards for the free places of others, so that sizes differ by one at
 most.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.storage import stored
 
-ROUNDS = 4
 #: Shards may exceed their even share by this part while documents still move.
 SLACK = 0.05
 RANK_ROWS = 5_000
@@ -35,7 +35,19 @@ def _ranked(rows: DataFrame, count: int, shards: int) -> DataFrame:
     return banded.join(starts, ["shard", "band"]).withColumn("rank", F.col("start") + F.row_number().over(inside) - 1)
 
 
-def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def _rooms(flows: dict[tuple[int, int], int], held: dict[int, int], quota: float) -> dict[int, int]:
+    """Rows that each wished shard can take, given ``flows`` (from, to) of wishes; rows that leave make room."""
+    asked = {s: sum(n for (_, to), n in flows.items() if to == s) for _, s in flows}
+    rooms = dict(asked)
+    while True:
+        leaving = {s: sum(n * rooms[to] // asked[to] for (own, to), n in flows.items() if own == s) for s in asked}
+        less = {s: min(rooms[s], max(0, int(quota) - held.get(s, 0) + leaving[s])) for s in asked}
+        if less == rooms:
+            return rooms
+        rooms = less
+
+
+def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     """(node, shard, slot) for every ``node``; sizes differ by at most one, slots count from 0 in each shard.
 
     ``links`` (src, dst) name the nodes that belong together.  Links that the
@@ -50,21 +62,35 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
     count = nodes.count()
     quota = count / shards * (1 + SLACK)
     placed = stored(nodes.select("node", F.floor(_unit(F.lit(3), "node") * shards).cast("int").alias("shard")), "shards")
-    for turn in range(rounds if not linked.isEmpty() else 0):
-        votes = (both.join(placed.withColumnRenamed("node", "dst"), "dst")
-                 .groupBy(F.col("src").alias("node"), "shard").agg(F.count(F.lit(1)).alias("n")))
-        wishes = (votes.groupBy("node").agg(F.max(F.struct("n", "shard")).alias("top"))
-                  .join(linked.where(F.col("leads") == F.lit(turn % 2 == 0)), "node")
-                  .join(placed, "node").where("top.shard != shard")
-                  .select("node", "party", F.col("top.shard").alias("wish")))
-        wishes = stored(wishes, "wishes")
-        held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-        asked = {r["wish"]: r["count"] for r in wishes.groupBy("wish").count().collect()}
-        if not asked:
+    turn, most, idle = 0, -1, 0
+    while idle < 2 and not linked.isEmpty():
+        own = placed.select(F.col("node").alias("src"), F.col("shard").alias("own"))
+        votes = (both.join(placed.withColumnRenamed("node", "dst"), "dst").groupBy("src", "shard").agg(F.count(F.lit(1)).alias("n")))
+        standing = stored(votes.join(own, "src").groupBy(F.col("src").alias("node"), "own").agg(
+            F.max(F.struct("n", "shard")).alias("top"),
+            F.sum(F.when(F.col("shard") == F.col("own"), F.col("n")).otherwise(0)).alias("here")), "standing")
+        kept = standing.agg(F.sum("here")).first()[0]
+        # Both kinds of nodes have had their turn in vain, or nothing is left to bring together.
+        idle, most = (0, kept) if kept > most else (idle + 1, most)
+        wishes = stored(standing.where("top.n > here").join(linked.where(F.col("leads") == F.lit(turn % 2 == 0)), "node").select(
+            "node", "party", "own", F.col("top.shard").alias("shard")), "wishes")
+        turn += 1
+        flows = {(r["own"], r["shard"]): r["count"] for r in wishes.groupBy("own", "shard").count().collect()}
+        if not flows or idle == 2:
             continue
-        room = F.element_at(F.create_map(*[F.lit(x) for s, n in asked.items() for x in (
-            s, max(0.0, min(1.0, (quota - held.get(s, 0)) / n)))]), F.col("wish"))
-        moves = wishes.where(_unit(F.lit(turn), "party") < room).select("node", "wish")
+        # Documents without links leave in the end for those with links, so they take no room here.
+        held = {r["shard"]: r["count"] for r in placed.join(linked, "node", "left_semi").groupBy("shard").count().collect()}
+        rooms = _rooms(flows, held, quota)
+        room = F.element_at(F.create_map(*[F.lit(x) for pair in rooms.items() for x in pair]), F.col("shard"))
+        # A draw weighted by size: large groups mostly come first, while there is room for them.
+        sizes = wishes.groupBy("shard", "party").agg(F.count(F.lit(1)).alias("size"))
+        drawn = wishes.join(sizes, ["shard", "party"]).withColumn(
+            "order", 1 - F.pow(_unit(F.lit(turn), "party"), 1 / F.col("size")))
+        ranked = stored(_ranked(drawn, count, shards), "ranked-wishes")
+        extent = ranked.groupBy("shard", "party").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+        moves = (ranked.join(extent, ["shard", "party"])
+                 .where((F.col("last") < room) | ((F.col("first") == 0) & (F.col("rank") < room)))
+                 .select("node", F.col("shard").alias("wish")))
         placed = stored(placed.join(moves, "node", "left").select("node", F.coalesce("wish", "shard").alias("shard")), "shards")
 
     near = (both.join(placed.withColumnRenamed("node", "dst").withColumnRenamed("shard", "there"), "dst")
