@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import (credentials, decontaminate, fingerprints, mixing, ngram_join, quality, sharding,
-                           substring_dedup, toxicity, warc)
+from claimlens.llm import (credentials, decontaminate, filter_audit, fingerprints, mixing, ngram_join, packing, quality,
+                           sharding, substring_dedup, toxicity, vector_codes, warc)
 from claimlens.llm.storage import documents
 
 
@@ -66,3 +69,23 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without its passages of 35 words that occur elsewhere too."""
     kept = substring_dedup.without_repeated_passages(documents(spark, root), size=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as 16 code bytes, with its error and that of its label."""
+    coded, codebooks = vector_codes.train_codes(_table(spark, root, "embeddings"), places=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of sequences of 2048 tokens; the tokenizer lies in the folder TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(documents(spark, root), model, size=2048, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def audited_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return filter_audit.audit_text_filters(documents(spark, root), _table(spark, root, "labels"))
