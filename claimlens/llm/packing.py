@@ -9,6 +9,8 @@ a monotone queue gives in constant time.
 
 from __future__ import annotations
 
+import itertools
+import os
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -30,11 +32,9 @@ TASK_BYTES = 16 << 20
 #: Tokens that are cut in one go, and distinct words that a worker remembers.
 BLOCK_TOKENS = 500_000
 CACHED_WORDS = 1_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 #: Inside a long sentence the stream may be cut after so many tokens each.
-STRIDE = 32
-#: Sequences of these lengths need no padding.
-WHOLE_LENGTHS = (256, 512, 1024)
+STRIDE = 64
 
 _SENTENCE_END = re.compile(r"[.!?][\"')\]]*(</w>)?$")
 
@@ -44,14 +44,8 @@ def cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
 
     ``places`` holds the ascending positions where a cut may be made, 0 first
     and the end of the stream last, none more than ``size`` apart.  A window
-    costs its padding up to ``size`` (none if its length is one of
-    ``WHOLE_LENGTHS``) and the cost of the cut at its end.
+    costs its padding up to ``size`` and the cost of the cut at its end.
     """
-    exact = []
-    for length in (w for w in WHOLE_LENGTHS if w < size):
-        at = np.searchsorted(places, places - length)
-        exact.append(np.where(places[at] == places - length, at, -1))
-    short = np.stack(exact, axis=1).tolist() if exact else [[]] * len(places)
     at, extra = places.tolist(), costs.tolist()
     best, origin = [0] * len(at), [0] * len(at)
     queue = deque([(0, 0)])  # (cost so far plus position, index), values ascending
@@ -59,35 +53,31 @@ def cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
         here = at[i]
         while at[queue[0][1]] < here - size:
             queue.popleft()
-        value, source = queue[0]
-        value += size - here
-        for j in short[i]:
-            if j >= 0 and best[j] < value:
-                value, source = best[j], j
-        best[i], origin[i] = value + extra[i], source
+        value, origin[i] = queue[0]
+        best[i] = value + size - here + extra[i]
         value = best[i] + here
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, i))
-    found, i = [], len(at) - 1
+    ends, i = [], len(at) - 1
     while i:
-        found.append(at[i])
+        ends.append(at[i])
         i = origin[i]
-    return found[::-1]
+    return ends[::-1]
 
 
 class WordEncoder:
     """Token ids of texts, where every distinct word is encoded once.
 
     Vocabularies that drop white space give the same ids for a text as for its
-    words one after the other, also when punctuation is parted from letters.
-    Others, and texts that spell out a special token, are encoded whole.
+    words one after the other, also when punctuation is parted from letters;
+    this holds for those that ignore case.  Others, and texts that spell out a special token, are encoded whole.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.by_words = self._ids(["Two words, é."])[0] == sum(self._ids(["Two", "words", ",", "é", "."]), [])
+        self.by_words = self._ids(["Two WORDS, é."])[0] == sum(self._ids(["two", "words", ",", "é", "."]), [])
         self.sentence_ends = np.array([i for t, i in self.tokenizer.get_vocab().items() if _SENTENCE_END.search(t)])
         self._forget()
 
@@ -104,11 +94,12 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self.number]
         if new:
+            new = list(dict.fromkeys(new))
             ids = self._ids(new)
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.number.update(zip(new, itertools.count(len(self.number))))
             ends = self.starts[-1] + np.cumsum([len(i) for i in ids])
             self.starts = np.concatenate([self.starts, ends])
-            self.flat = np.concatenate([self.flat, np.array([t for i in ids for t in i], dtype=np.uint32)])
+            self.flat = np.concatenate([self.flat, np.fromiter(itertools.chain.from_iterable(ids), dtype=np.uint32)])
         return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -119,12 +110,13 @@ class WordEncoder:
         parted = pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])", r"\1 \2")
         parted = pc.split_pattern(pc.replace_substring_regex(parted, r"[\t\n\r]+", " "), " ")
         words = parted.flatten().dictionary_encode()
-        numbers = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        sizes = self.starts[numbers + 1] - self.starts[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends[:-1], sizes)]
-        rows = np.concatenate([[0], np.cumsum(pc.list_value_length(parted).to_numpy())])
-        found = np.split(ids, ends[rows[1:-1]]) if len(texts) else []
+        # Case does not matter to such a vocabulary; beyond ASCII, folding it is left to the tokenizer.
+        folded = pc.if_else(pc.string_is_ascii(words.dictionary), pc.ascii_lower(words.dictionary), words.dictionary)
+        numbers = self._numbers(folded.to_pylist())
+        store = pa.LargeListArray.from_arrays(self.starts, self.flat)
+        ids = store.take(pa.array(numbers)).take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(parted).to_numpy())])
+        found = np.split(ids.flatten().to_numpy(), np.asarray(ids.offsets)[ends[1:-1]]) if len(texts) else []
         if self.special:
             for i in np.flatnonzero(pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)):
                 found[i] = np.array(self._ids([texts[int(i)].as_py()])[0], dtype=np.uint32)
@@ -134,6 +126,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(model: str) -> WordEncoder:
     """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     return WordEncoder(model)
 
 

@@ -14,19 +14,18 @@ from claimlens.llm import packing
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _price(ends, costs, size, whole):
+def _price(ends, costs, size):
     at, total = 0, 0
     for end in ends:
         length = end - at
         assert 0 < length <= size
-        total += (0 if length in whole else size - length) + costs[end]
+        total += size - length + costs[end]
         at = end
     return total
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_cuts_are_the_cheapest(seed, monkeypatch):
-    monkeypatch.setattr(packing, "WHOLE_LENGTHS", (4, 8))
+def test_cuts_are_the_cheapest(seed):
     rng = random.Random(seed)
     places = [0]
     while len(places) < 14:
@@ -34,9 +33,9 @@ def test_cuts_are_the_cheapest(seed, monkeypatch):
     costs = {p: rng.choice([0, 0, 2, 5]) for p in places}
     best = {0: 0}
     for q in places[1:]:
-        best[q] = costs[q] + min(best[p] + (0 if q - p in (4, 8) else 16 - q + p) for p in places if 0 < q - p <= 16)
+        best[q] = costs[q] + min(best[p] + 16 - q + p for p in places if 0 < q - p <= 16)
     found = packing.cuts(np.array(places), np.array([costs[p] for p in places]), 16)
-    assert found[-1] == places[-1] and _price(found, costs, 16, (4, 8)) == best[places[-1]]
+    assert found[-1] == places[-1] and _price(found, costs, 16) == best[places[-1]]
 
 
 def test_pieces_hold_every_id_once(spark, monkeypatch):
