@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,3 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared work folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, root: str) -> str:
+    """The folder under the shared work folder whose tables last from run to run, one per data root."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/warehouse/{name}"
