@@ -63,6 +63,10 @@ class Thresholds:
     structuring_limit: int = 10000
     structuring_min_payments: int = 2
     fuzzy_max_edits: int = 2
+    overlap_lift: float = 3.0
+    overlap_claimants: int = 5
+    spike_payments: int = 3
+    spike_ratio: float = 3.0
 
 
 DEFAULT = Thresholds()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import clean, hour_start
-from claimlens.operators.staging import staged_ctes
+from claimlens.operators.staging import identity_columns, staged_ctes
 
 FACT_COLUMNS = (
     "transaction_id", "app_id", "transaction_at", "date_key", "amount", "clinic_name", "claimant_valid_from",
@@ -108,6 +108,41 @@ def clinic_dim(ledger_with_merchant: DataFrame) -> DataFrame:
     return out.select("clinic_name", "merchant_category", "mcc_code", "payments", "first_payment_at", "last_payment_at")
 
 
+def _delivered_locations(extracts: DataFrame) -> DataFrame:
+    rows = identity_columns(extracts).select("app_id", "street_address", "city", "postal_code")
+    return rows.withColumn("postal_code", F.replace("postal_code", F.lit(" "), F.lit("")))
+
+
+def location_dim(extracts: DataFrame) -> DataFrame:
+    """One row per city and postal code of any identity record, with its addresses and claimants.
+
+    Case, padding and spaces inside a postal code never split a location; a
+    missing city or postal code is a value of its own.
+    """
+    return _delivered_locations(extracts).groupBy("city", "postal_code").agg(
+        F.count_distinct("street_address").alias("addresses"), F.count_distinct("app_id").alias("claimants")) \
+        .select("city", "postal_code", F.substring("postal_code", 1, 3).alias("postal_area"), "addresses", "claimants")
+
+
+def location_links(extracts: DataFrame) -> DataFrame:
+    """(street_address, city, postal_code): the one location of every delivered address.
+
+    Its postal code is the one most often delivered with it, on ties the least,
+    and null if it never came with one.
+    """
+    codes = _delivered_locations(extracts).groupBy("street_address", "city", "postal_code").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.when(F.col("postal_code").isNotNull(), F.struct((-F.col("n")).alias("n"), "postal_code")))
+    return codes.groupBy("street_address", "city").agg(best.alias("best")) \
+                .select("street_address", "city", F.col("best.postal_code").alias("postal_code"))
+
+
+def with_location(fact: DataFrame, links: DataFrame) -> DataFrame:
+    """The claims fact with the postal code of each payment's address; no payment is lost or repeated."""
+    side = links.select(F.col("street_address").alias("__street"), F.col("city").alias("__city"), "postal_code")
+    cond = F.col("street_address").eqNullSafe(F.col("__street")) & F.col("city").eqNullSafe(F.col("__city"))
+    return fact.join(side, cond, "left").drop("__street", "__city")
+
+
 def device_dim(logs: DataFrame) -> DataFrame:
     """Per logged device: distinct claimants, IPs and browsers, proxy share and activity span."""
     return (logs.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
@@ -150,6 +185,23 @@ SELECT base.clinic_name, cat.merchant_category, mcc.mcc_code, payments, first_pa
 FROM base LEFT JOIN cat ON base.clinic_name = cat.clinic_name LEFT JOIN mcc ON base.clinic_name = mcc.clinic_name
 """
 
+_LOCATION_ROWS_SQL = """
+WITH rows AS (SELECT upper(trim(app_id, ' ')) AS app_id, upper(trim(address, ' ')) AS street_address,
+                     upper(trim(city, ' ')) AS city, replace(upper(trim(postal_code, ' ')), ' ', '') AS postal_code
+              FROM (SELECT app_id, address, city, postal_code FROM identities
+                    UNION ALL SELECT app_id, address, city, postal_code FROM identity_batches))"""
+
+LOCATION_DIM_SQL = _LOCATION_ROWS_SQL + """
+SELECT city, postal_code, substr(postal_code, 1, 3) AS postal_area, count(DISTINCT street_address) AS addresses,
+       count(DISTINCT app_id) AS claimants
+FROM rows GROUP BY 1, 2
+"""
+
+LOCATION_LINKS_SQL = _LOCATION_ROWS_SQL + """
+SELECT street_address, city, arg_min(postal_code, (-n, postal_code)) FILTER (WHERE postal_code IS NOT NULL) AS postal_code
+FROM (SELECT street_address, city, postal_code, count(*) AS n FROM rows GROUP BY ALL) GROUP BY 1, 2
+"""
+
 DEVICE_DIM_SQL = staged_ctes() + """
 SELECT device_id, count(DISTINCT app_id) AS claimants, count(DISTINCT ip_address) AS ip_addresses,
        count(DISTINCT browser) AS browsers,

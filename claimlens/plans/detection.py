@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import detectors, evidence, marts, reports, scoring
+from claimlens.operators import detectors, evidence, marts, merchants, reports, rolling, scoring, staging
 from claimlens.plans.layers import Layers, evidence_of, published
 
 
@@ -50,7 +50,7 @@ def double_billing(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The de-duplicated ledger, written as a silver table."""
-    return published(spark, detectors.dedup_ledger(Layers(spark, root).raw.ledger), "dedup_ledger", "SILVER_WAREHOUSE")
+    return published(spark, root, detectors.dedup_ledger(Layers(spark, root).raw.ledger), "dedup_ledger", "SILVER_WAREHOUSE")
 
 
 def watchlist_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def evidence_scores(spark: SparkSession, root: str) -> DataFrame:
 def referral_flags(spark: SparkSession, root: str) -> DataFrame:
     """The referral queue, published as a gold table."""
     ev = evidence_of(Layers(spark, root))
-    return published(spark, evidence.referral_flags(ev, evidence.evidence_scores(ev)), "referral_flags", "GOLD")
+    return published(spark, root, evidence.referral_flags(ev, evidence.evidence_scores(ev)), "referral_flags", "GOLD")
 
 
 def triangulate(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def ip_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def category_severity(spark: SparkSession, root: str) -> DataFrame:
     """Category severity report, published; read by dollars descending."""
-    table = published(spark, reports.category_severity(Layers(spark, root).ledger), "category_severity", "GOLD")
+    table = published(spark, root, reports.category_severity(Layers(spark, root).ledger), "category_severity", "GOLD")
     return table.orderBy(F.col("dollars").desc(), F.col("merchant_category").asc())
 
 
@@ -123,3 +123,20 @@ def exposure_summary(spark: SparkSession, root: str) -> DataFrame:
 def claimant_360(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return reports.claimant_360(lay.identities, lay.ledger, lay.logs, lay.raw.siu_cases)
+
+
+def _payments(spark: SparkSession, root: str) -> DataFrame:
+    """Typed payments with their merchant, planned lazily: a job scans the columns that it needs."""
+    return staging.ledger_columns(Layers(spark, root).raw.ledger, keep=("merchant_name",))
+
+
+def merchant_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return merchants.merchant_overlap(_payments(spark, root))
+
+
+def merchant_day_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return merchants.merchant_day_spikes(_payments(spark, root))
+
+
+def rolling_spend(spark: SparkSession, root: str) -> DataFrame:
+    return rolling.rolling_spend(_payments(spark, root))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import history as hist
 from claimlens.operators import star
-from claimlens.plans.layers import Layers
+from claimlens.plans.layers import Layers, published
 from claimlens.session import run_folder
 from claimlens.sources import bronze
 
@@ -63,6 +63,13 @@ def clinic_dim(spark: SparkSession, root: str) -> DataFrame:
     return star.clinic_dim(Layers(spark, root).ledger_with_merchant)
 
 
+def location_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The location dimension; the link table from addresses to locations is written beside it."""
+    extracts = _extracts(spark, root)
+    published(spark, root, star.location_links(extracts), "location_links", "GOLD")
+    return published(spark, root, star.location_dim(extracts), "location_dim", "GOLD")
+
+
 def device_dim(spark: SparkSession, root: str) -> DataFrame:
     return star.device_dim(Layers(spark, root).logs)
 

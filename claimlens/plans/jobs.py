@@ -59,12 +59,12 @@ def claimant_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def claimant_risk(spark: SparkSession, root: str) -> DataFrame:
     """Gold claimant risk table, published."""
-    return published(spark, marts.claimant_risk(Layers(spark, root).scores), "claimant_risk", "GOLD")
+    return published(spark, root, marts.claimant_risk(Layers(spark, root).scores), "claimant_risk", "GOLD")
 
 
 def provider_status(spark: SparkSession, root: str) -> DataFrame:
     """Gold provider dimension, published, followed by its two data tests (failures are logged)."""
-    table = published(spark, Layers(spark, root).provider_status, "provider_status", "GOLD")
+    table = published(spark, root, Layers(spark, root).provider_status, "provider_status", "GOLD")
     duplicates = quality.check_unique(table, "provider_key").count()
     missing = quality.check_not_null(table, "provider_key", "provider_name").count()
     if duplicates or missing:
@@ -80,7 +80,7 @@ def provider_status_attributed(spark: SparkSession, root: str) -> DataFrame:
 def daily_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily velocity mart, published; read newest day first."""
     lay = Layers(spark, root)
-    table = published(spark, marts.daily_velocity(lay.logs, lay.scores, lay.as_of, lay.t), "daily_velocity", "GOLD")
+    table = published(spark, root, marts.daily_velocity(lay.logs, lay.scores, lay.as_of, lay.t), "daily_velocity", "GOLD")
     return table.orderBy(F.col("activity_date").desc())
 
 
@@ -92,7 +92,7 @@ def daily_velocity_attributed(spark: SparkSession, root: str) -> DataFrame:
 def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Gold daily exposure mart, published; read newest day first, then tier descending."""
     lay = Layers(spark, root)
-    table = published(spark, marts.fraud_exposure(lay.ledger, lay.logs, lay.scores), "fraud_exposure", "GOLD")
+    table = published(spark, root, marts.fraud_exposure(lay.ledger, lay.logs, lay.scores), "fraud_exposure", "GOLD")
     return table.orderBy(F.col("event_date").desc(), F.col("risk_tier").desc())
 
 

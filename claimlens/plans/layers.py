@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
 from claimlens.operators import fusion, marts, scoring, staging
-from claimlens.session import run_folder
+from claimlens.session import lasting_folder, run_folder
 from claimlens.sources import RawTables
+from claimlens.sources.storage import ATTEMPT, append_commits, new_attempt, read_commits, utc_now
 
 
 @dataclass
@@ -80,8 +82,25 @@ def evidence_of(lay: Layers):
     return evidence.claimant_evidence(lay.identities, lay.ledger, lay.ledger_with_merchant, lay.logs, lay.t)
 
 
-def published(spark: SparkSession, df: DataFrame, name: str, layer: str) -> DataFrame:
-    """Store a job's result as a table in its layer's namespace and return the stored rows."""
-    from claimlens.sources.files import publish
-    path = publish(df, name, kind="table", root=run_folder(spark, "published"), layer=layer)
-    return spark.read.parquet(path)
+def _table_folder(spark: SparkSession, root: str, name: str, layer: str) -> str:
+    return f"{lasting_folder(spark, root)}/{layer}/{name}"
+
+
+def published(spark: SparkSession, root: str, df: DataFrame, name: str, layer: str) -> DataFrame:
+    """Store a job's result as the newest version of the table ``name`` of its layer and return the stored rows.
+
+    Tables of a data root keep their names from run to run; ``published_table`` reads them.
+    """
+    table, attempt = _table_folder(spark, root, name, layer), new_attempt()
+    df.write.parquet(f"{table}/{ATTEMPT}={attempt}")
+    append_commits(spark, table, [(attempt, utc_now())], f"{ATTEMPT} string, committed_at timestamp_ntz")
+    return published_table(spark, root, name, layer)
+
+
+def published_table(spark: SparkSession, root: str, name: str, layer: str) -> DataFrame:
+    """The newest finished version of a published table."""
+    table = _table_folder(spark, root, name, layer)
+    commits = read_commits(spark, table)
+    if commits is None:
+        raise LookupError(f"{layer}.{name} has not been published yet")
+    return spark.read.parquet(f"{table}/{ATTEMPT}={commits.agg(F.max(ATTEMPT)).first()[0]}")

@@ -54,6 +54,10 @@ def stream_device_mill_alerts(spark: SparkSession, root: str) -> DataFrame:
     return live.stream_device_mill_alerts(spark, _staged(spark, root, folder), folder)
 
 
+def stream_bot_payments(spark: SparkSession, root: str) -> DataFrame:
+    return live.stream_bot_payments(spark, _ledger(spark, root), _logs(spark, root), run_folder(spark, "stream-bot-payments"))
+
+
 def stream_daily_velocity(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return live.stream_daily_velocity(spark, _logs(spark, root), lay.ledger, run_folder(spark, "stream-velocity"),

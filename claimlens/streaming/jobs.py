@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
+from claimlens.config import DEFAULT, DEFAULT_AS_OF, SCRIPTED_BROWSERS, Thresholds
 from claimlens.functions import hour_start
 from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.sources.bronze import mark_lines
@@ -217,6 +217,75 @@ def stream_device_mill_alerts(spark: SparkSession, staged: DataFrame, folder: st
     return crossed.join(final, cond, "inner").select(*keys, "alert_at", "claimants_final")
 
 
+BOT_LOOK_BACK = "24 hours"
+_FLAG = "bot_sessions bigint, last_bot_at timestamp_ntz, last_bot_ip string"
+
+
+def is_bot_line() -> Column:
+    """Whether a staged log row came through a proxy or from a scripted client."""
+    return F.coalesce(F.col("is_proxy"), F.lit(False)) | F.coalesce(F.col("browser").isin(*SCRIPTED_BROWSERS), F.lit(False))
+
+
+def _bot_flags(moments: DataFrame, lines: DataFrame) -> DataFrame:
+    """(app_id, transaction_at) with at least one bot line in the 24 hours before, and what these lines tell.
+
+    An interval join on claimant and day: a line is looked for on its own day and on the next.
+    """
+    day = F.to_date("event_timestamp")
+    near = lines.withColumn("day", F.explode(F.array(day, F.date_add(day, 1))))
+    pay = moments.withColumn("day", F.to_date("transaction_at"))
+    met = pay.join(near, ["app_id", "day"]).where(
+        (F.col("event_timestamp") <= F.col("transaction_at"))
+        & (F.col("event_timestamp") >= F.col("transaction_at") - F.expr(f"INTERVAL {BOT_LOOK_BACK}")))
+    last = F.max(F.struct("event_timestamp", "ip_address"))  # a null address comes before all others
+    return met.groupBy("app_id", "transaction_at").agg(F.count_distinct("session_id").alias("bot_sessions"), last.alias("last")) \
+              .select("app_id", "transaction_at", "bot_sessions", F.col("last.event_timestamp").alias("last_bot_at"),
+                      F.col("last.ip_address").alias("last_bot_ip"))
+
+
+def stream_bot_payments(spark: SparkSession, payments: DataFrame, lines: DataFrame, folder: str,
+                        t: Thresholds = DEFAULT) -> DataFrame:
+    """Payments whose claimant had a bot or proxy session in the 24 hours before, flagged as both arrive.
+
+    Payments and log lines are one stream of two kinds of rows.  Each
+    micro-batch stores its rows and works out the flags of all payments near
+    them anew, from everything that has arrived.  A changed flag is published
+    again and its newest version holds, so neither the order of arrival nor the
+    split into batches matters and nothing comes too late.
+    """
+    paid, seen, flags = f"{folder}/payments", f"{folder}/sessions", f"{folder}/flags"
+    pay_schema = "transaction_id string, app_id string, transaction_at timestamp_ntz, amount decimal(18,2)"
+    line_schema = "app_id string, event_timestamp timestamp_ntz, session_id string, ip_address string, is_bot boolean"
+    arrivals = payments.select(F.struct(*LEDGER_COLUMNS).alias("payment")).unionByName(
+        lines.select(F.struct(*WEB_LOG_COLUMNS).alias("line")), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_payments = staging.ledger_columns(batch.where("payment IS NOT NULL").select("payment.*"), t)
+        write_batch(new_payments.select("transaction_id", "app_id", "transaction_at", "amount"), paid, batch_id)
+        # Stored before they are filtered: a filter on parsed fields would parse every line once more.
+        new_lines = parse_arrivals(batch.where("line IS NOT NULL").select("line.*"))
+        write_batch(new_lines.select("app_id", "event_timestamp", "session_id", "ip_address", is_bot_line().alias("is_bot")),
+                    seen, batch_id)
+
+        timed = read_batches(spark, paid, pay_schema).where(F.col("transaction_at").isNotNull())
+        bots = read_batches(spark, seen, line_schema).where(
+            F.col("is_bot") & F.col("event_timestamp").isNotNull() & F.col("app_id").isNotNull()).drop("is_bot")
+        fresh = F.col(BATCH_COLUMN) == batch_id
+        day = F.to_date("event_timestamp")
+        # Claimant days whose flags this batch can change.
+        touched = timed.where(fresh).select("app_id", F.to_date("transaction_at").alias("day")).unionByName(
+            bots.where(fresh).select("app_id", F.explode(F.array(day, F.date_add(day, 1))).alias("day"))).distinct()
+        moments = timed.select("app_id", "transaction_at", F.to_date("transaction_at").alias("day")).distinct() \
+                       .join(touched, ["app_id", "day"], "left_semi").drop("day")
+        write_batch(_bot_flags(moments, bots.drop(BATCH_COLUMN)), flags, batch_id)
+
+    run_available(arrivals, f"{folder}/_checkpoint", handle)
+    found = latest(read_batches(spark, flags, f"app_id string, transaction_at timestamp_ntz, {_FLAG}"),
+                   ["app_id", "transaction_at"], ["bot_sessions", "last_bot_at", "last_bot_ip"])
+    return read_batches(spark, paid, pay_schema).join(found, ["app_id", "transaction_at"]).select(
+        "transaction_id", "app_id", "transaction_at", "amount", "bot_sessions", "last_bot_at", "last_bot_ip")
+
+
 def stream_watchlist_hits(spark: SparkSession, staged: DataFrame, identities: DataFrame, watchlist: DataFrame,
                           folder: str) -> DataFrame:
     """Arriving staged sessions matching the watchlist, appended to an alert table exactly once."""
@@ -302,10 +371,20 @@ firsts AS (SELECT ip_address, browser, app_id,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ip_address, browser ORDER BY first) AS k,
                   count(*) OVER (PARTITION BY ip_address, browser) AS n FROM firsts)
 SELECT ip_address, browser, first.r AS alert_at, n AS claimants_final FROM ranked WHERE k = 6"""
-    return (stage, detectors.DEDUP_LEDGER_SQL, spend, velocity, late, detectors.WATCHLIST_SESSIONS_SQL,
+    bots = staged_ctes() + """,
+bots AS (SELECT * FROM stage_logs WHERE event_timestamp IS NOT NULL
+         AND (is_proxy OR browser IN ('Python-Requests', 'PostmanRuntime'))),
+moments AS (SELECT DISTINCT app_id, transaction_at FROM stage_ledger),
+flags AS (SELECT p.app_id, p.transaction_at, count(DISTINCT session_id) AS bot_sessions, max(event_timestamp) AS last_bot_at
+          FROM moments p JOIN bots b ON b.app_id = p.app_id AND event_timestamp <= transaction_at
+               AND event_timestamp >= transaction_at - INTERVAL 24 HOUR GROUP BY 1, 2)
+SELECT p.transaction_id, p.app_id, p.transaction_at, p.amount, bot_sessions, last_bot_at,
+       (SELECT max(ip_address) FROM bots b WHERE b.app_id = f.app_id AND b.event_timestamp = f.last_bot_at) AS last_bot_ip
+FROM stage_ledger p JOIN flags f ON p.app_id = f.app_id AND p.transaction_at = f.transaction_at"""
+    return (bots, stage, detectors.DEDUP_LEDGER_SQL, spend, velocity, late, detectors.WATCHLIST_SESSIONS_SQL,
             marts.DAILY_VELOCITY_SQL, mill)
 
 
-(STREAM_STAGE_LOGS_SQL, STREAM_LEDGER_DEDUP_SQL, STREAM_DAILY_SPEND_ALERTS_SQL, STREAM_IP_VELOCITY_SQL,
+(STREAM_BOT_PAYMENTS_SQL, STREAM_STAGE_LOGS_SQL, STREAM_LEDGER_DEDUP_SQL, STREAM_DAILY_SPEND_ALERTS_SQL, STREAM_IP_VELOCITY_SQL,
  STREAM_LATE_LOGS_SQL, STREAM_WATCHLIST_HITS_SQL, STREAM_DAILY_VELOCITY_SQL,
  STREAM_DEVICE_MILL_ALERTS_SQL) = _reference_sql()

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import history as hist
 from claimlens.operators import star
-from claimlens.plans.layers import Layers
+from claimlens.plans import history
+from claimlens.plans.layers import Layers, published, published_table
 from claimlens.sources import bronze
 from claimlens.sources.tables import IDENTITY_COLUMNS, LEDGER_COLUMNS, WEB_LOG_COLUMNS
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 from tests.conftest import data_root
 
 
@@ -181,3 +182,26 @@ def test_full_build_resumes_after_a_stop_and_rebuilds_after_a_finish(spark, lay)
     rebuilt = {r.table_name: r.row_count for r in refresh.gold_refresh(spark, lay.raw, warehouse).collect()}
     assert rebuilt == counts
     assert spark.read.parquet(f"{warehouse}/_runs").where("event = 'finished'").count() == 2
+
+
+def test_locations_keep_every_payment_of_the_fact(spark):
+    root = data_root("odd")
+    fact = history.claims_fact(spark, root)
+    dim = history.location_dim(spark, root)
+    links = published_table(spark, root, "location_links", "GOLD")
+    assert_same(links, duck(root), star.LOCATION_LINKS_SQL)
+    placed = star.with_location(fact, links)
+    assert placed.count() == fact.count()
+    known = dim.select(F.col("city").alias("c"), F.col("postal_code").alias("p"))
+    found = placed.where("claimant_valid_from IS NOT NULL").join(
+        known, F.col("city").eqNullSafe(F.col("c")) & F.col("postal_code").eqNullSafe(F.col("p")), "left_anti")
+    assert found.count() == 0
+
+
+def test_published_tables_keep_their_name(spark):
+    root = "/made/up/root"
+    with pytest.raises(LookupError):
+        published_table(spark, root, "numbers", "GOLD")
+    for n in (3, 5):
+        assert published(spark, root, spark.range(n), "numbers", "GOLD").count() == n
+    assert published_table(spark, root, "numbers", "GOLD").count() == 5

@@ -13,7 +13,7 @@ from claimlens.plans.layers import Layers
 from claimlens.sources.tables import LEDGER_COLUMNS
 from claimlens.streaming import jobs as live, runtime
 from claimlens.streaming.runtime import BATCH_COLUMN, batch_stream, ledger_stream, log_stream, read_batches, write_batch
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 from tests.conftest import data_root
 
 
@@ -160,3 +160,21 @@ def test_daily_velocity_stream_equals_batch(spark, lay, log_files):
     got = live.stream_daily_velocity(spark, log_stream(spark, log_files), lay.ledger, tempfile.mkdtemp())
     want = marts.daily_velocity(lay.logs, scoring.score_claimants(lay.ledger, lay.logs))
     _same(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_bot_payment_flags_do_not_depend_on_arrival_order(spark, lay, newest_first):
+    """Payments and lines in several files, oldest or newest first; a restart repeats nothing."""
+    folder = tempfile.mkdtemp(prefix="bot-payments-")
+    when = F.col("received_at").desc() if newest_first else F.col("received_at")
+    _arrivals(lay.raw.ledger, [F.col("txn_time").desc()], 3, f"{folder}/ledger")
+    out = f"{folder}/out"
+    for files in (1, 3):
+        _arrivals(lay.raw.web_logs, [when, "file_name", "line_no"], 3, f"{folder}/logs-{files}", first=files)
+    early = live.stream_bot_payments(spark, ledger_stream(spark, f"{folder}/ledger"), log_stream(spark, f"{folder}/logs-1"),
+                                     tempfile.mkdtemp()).count()
+    got = live.stream_bot_payments(spark, ledger_stream(spark, f"{folder}/ledger"), log_stream(spark, f"{folder}/logs-3"), out)
+    assert 0 < early < got.count()
+    assert_same(got, duck(data_root("odd")), live.STREAM_BOT_PAYMENTS_SQL)
+    again = live.stream_bot_payments(spark, ledger_stream(spark, f"{folder}/ledger"), log_stream(spark, f"{folder}/logs-3"), out)
+    assert_same(again, duck(data_root("odd")), live.STREAM_BOT_PAYMENTS_SQL)
