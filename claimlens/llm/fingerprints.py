@@ -1,42 +1,113 @@
 """Document fingerprints that tell how much two texts share: invertible Bloom lookup sketches.
 
-A text is cut into paragraphs: stretches of up to 24 characters between line
-breaks and punctuation.  Their digests are all entered into a table of cells
-that hold counts and exclusive-or sums.  Two tables subtract cell by cell, so
-shared paragraphs vanish.  Peeling the difference recovers the digests that
-differ.  Tables are as large as the expected difference asks for, which small
-samples of the digests tell; if peeling gets stuck, a larger table is tried.
-Texts that share too little for a table to be smaller than their digests are
-compared digest by digest.
-
-Everything is made of built-in SQL functions.
+A text is cut into paragraphs at the ends of lines and sentences, and inside
+long ones after every 40 characters and the word they end in.  Their digests
+are all entered into a table of cells that hold counts and exclusive-or sums;
+this table is the fingerprint.  Two fingerprints subtract cell by cell, so
+shared paragraphs vanish, and peeling the difference recovers the digests that
+differ.  If too many differ and peeling gets stuck, both texts get larger
+tables, until it succeeds.
+
+Spark cuts, digests and pairs the texts; the tables of a whole batch of
+documents lie side by side in arrays and are filled and peeled together.
 """
 
 from __future__ import annotations
 
+import base64
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import join_narrow, stored
+from claimlens.llm.storage import join_narrow, map_batches, stored
+from claimlens.llm.words import mix
 
-PARAGRAPH = r"[^\n.!?,;|]{1,24}"
-#: About this many digests of a text at most, and more than half as many if it has them, tell the size of a difference.
-SAMPLE = 12
-#: Cells per third of a fingerprint's table, and the least for comparing two texts.
+#: Ends with its sentence or line; a long one ends after a word, so that an inserted letter rarely moves what follows.
+PARAGRAPH = r"(?:[^\n.!?]{40}[^\n.!?\s]*|[^\n.!?]+)[.!?]*|[.!?]+"
+#: Cells per third of a fingerprint's table.
 THIRD = 32
-#: Cells per third for each digest expected to differ, in turn until peeling succeeds.
-ROOM = (0.5, 0.75)
-ROUNDS = 16
+#: Cells per third of larger tables for each digest of the two texts, in turn until peeling succeeds.
+ROOM = (0.5, 0.75, 1.5)
+ROWS = 4096
 #: Documents that one window of neighbours holds, about.
 BUCKET_DOCUMENTS = 2_000
 LEAVES = 512
-_CELL = "struct<cell:int,n:int,key:bigint,check:bigint>"
-_ITEMS = "array<struct<n:int,key:bigint>>"
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` worked out once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+_CELL = np.dtype([("cell", "u1"), ("n", "<i4"), ("key", "<u8"), ("check", "<u8")])
+_RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+           "near_next double, edited_lost array<long>, edited_gained array<long>")
+
+
+class Digests(NamedTuple):
+    """Distinct paragraph digests of several texts: ``keys`` with the number of the text that has each."""
+
+    keys: np.ndarray
+    text: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> Digests:
+        """Those of some texts, numbered anew in that order."""
+        number = np.full(max(int(self.text.max(initial=-1)), int(chosen.max(initial=-1))) + 1, -1)
+        number[chosen] = np.arange(len(chosen))
+        text = number[self.text]
+        return Digests(self.keys[text >= 0], text[text >= 0])
+
+
+class Tables:
+    """One table of cells per text, laid out one after the other; text i has ``3 * thirds[i]`` cells."""
+
+    def __init__(self, thirds: np.ndarray):
+        self.thirds = thirds.astype(np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(3 * self.thirds)])
+        self.n = np.zeros(self.starts[-1], dtype=np.int64)
+        self.key, self.check = (np.zeros(self.starts[-1], dtype=np.uint64) for _ in range(2))
+
+    def enter(self, digests: Digests, sign: np.ndarray | int = 1) -> Tables:
+        """Add every digest to one cell in each third of its text's table (or take it out again)."""
+        third, checks = self.thirds[digests.text], mix(digests.keys)
+        for t in range(3):
+            inside = (digests.keys >> np.uint64(10 + 17 * t)) % third.astype(np.uint64)
+            at = self.starts[digests.text] + t * third + inside.astype(np.int64)
+            np.add.at(self.n, at, sign)
+            np.bitwise_xor.at(self.key, at, digests.keys)
+            np.bitwise_xor.at(self.check, at, checks)
+        return self
+
+    def minus(self, other: Tables) -> Tables:
+        out = Tables(self.thirds)
+        out.n, out.key, out.check = self.n - other.n, self.key ^ other.key, self.check ^ other.check
+        return out
+
+    def peel(self) -> tuple[Digests, np.ndarray, np.ndarray]:
+        """(digests taken out, 1 or -1 for each, texts whose table did not come out empty); empties the tables."""
+        text = np.repeat(np.arange(len(self.thirds)), 3 * self.thirds)
+        third = (np.arange(len(text)) - self.starts[text]) // self.thirds[text]
+        found, signs, idle = [], [], 0
+        for turn in range(300):  # far more than a table needs
+            # Within a third every digest has one cell only, so none is taken out twice.
+            pure = np.flatnonzero((np.abs(self.n) == 1) & (third == turn % 3))
+            pure = pure[mix(self.key[pure]) == self.check[pure]]
+            idle = 0 if len(pure) else idle + 1
+            if idle == 3:
+                break
+            out, sign = Digests(self.key[pure], text[pure]), self.n[pure]
+            self.enter(out, -sign)
+            found.append(out)
+            signs.append(sign)
+        left = np.unique(text[(self.n != 0) | (self.key != 0)])
+        return Digests(*(np.concatenate(x) for x in zip(*found, (self.key[:0], text[:0])))), np.concatenate([*signs, self.n[:0]]), left
+
+    def packed(self, sizes: np.ndarray) -> list[str]:
+        """Every table as a string: the number of digests, and its cells that are not empty."""
+        out = []
+        for size, lo, hi in zip(sizes, self.starts[:-1], self.starts[1:]):
+            at = np.flatnonzero(self.n[lo:hi])
+            cells = np.empty(len(at), dtype=_CELL)
+            cells["cell"], cells["n"], cells["key"], cells["check"] = at, self.n[lo + at], self.key[lo + at], self.check[lo + at]
+            out.append(f"{size}-{base64.b64encode(cells.tobytes()).decode()}")
+        return out
 
 
 def paragraphs(text: Column) -> Column:
@@ -44,94 +115,74 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def _thinned(digests: Column, level: Column) -> Column:
-    return F.filter(digests, lambda d: d.bitwiseAND(F.pow(F.lit(2), level).cast("long") - 1) == 0)
-
-
-def _expected(a: Column, b: Column) -> Column:
-    """About how many digests only one of two texts has, from every 2 ** level-th digest by value."""
-    most = F.greatest(F.size(a), F.size(b), F.lit(1))
-    level = F.greatest(F.lit(0), F.ceil(F.log2(most / F.lit(float(SAMPLE))))).cast("int")
-
-    def scaled(s: Column) -> Column:
-        apart = F.size(F.array_except(s["a"], s["b"])) + F.size(F.array_except(s["b"], s["a"]))
-        return apart * F.pow(F.lit(2), s["level"])
-    return _let(level, lambda n: _let(F.struct(
-        _thinned(a, n).alias("a"), _thinned(b, n).alias("b"), n.alias("level")), scaled))
-
-
-def _entries(items: Column, third: Column) -> Column:
-    """Three cell entries for each (n, key), one in each third of the table."""
-    return F.flatten(F.transform(items, lambda i: _let(F.xxhash64(i["key"]), lambda check: F.array(*[F.struct(
-        (F.pmod(F.shiftrightunsigned(i["key"], 10 + 17 * t), third) + t * third).cast("int").alias("cell"),
-        i["n"].alias("n"), i["key"].alias("key"), check.alias("check")) for t in range(3)]))))
-
-
-def _signed(digests: Column, n: int) -> Column:
-    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("key")))
-
-
-def _table(entries: Column) -> Column:
-    """Entries of the same cell added up; cells that come to nothing are left out."""
-    def add(sum_: Column, e: Column) -> Column:
-        return F.struct(e["cell"].alias("cell"), (sum_["n"] + e["n"]).alias("n"),
-                        sum_["key"].bitwiseXOR(e["key"]).alias("key"), sum_["check"].bitwiseXOR(e["check"]).alias("check"))
-
-    def cells(s: Column) -> Column:
-        # Each cell's entries are a stretch; one running state for all would be copied whole with every entry.
-        last = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == F.size(s) - 1) | (
-            F.get(s, i)["cell"] != F.get(s, i + 1)["cell"]))
-        none = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(0)).cast(_CELL)
-        return _let(last, lambda ends: F.transform(ends, lambda end, k: _let(
-            F.when(k == 0, -1).otherwise(F.get(ends, k - 1)), lambda before: F.when(end - before == 1, F.get(s, end)).otherwise(
-                F.aggregate(F.slice(s, before + 2, end - before), none, add)))))
-    summed = _let(F.sort_array(entries), lambda s: F.when(F.size(s) == 0, F.array().cast(f"array<{_CELL}>")).otherwise(cells(s)))
-    return F.filter(summed, lambda c: (c["n"] != 0) | (c["key"] != 0))
-
-
-def _peeled(difference: Column, third: Column) -> Column:
-    """The (n, key) that the difference of two tables holds; null if peeling gets stuck."""
-    def step(state: Column, _: Column) -> Column:
-        pure = _let(F.filter(
-            state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"]))), lambda cells: F.concat(*[
-                _signed(F.array_distinct(F.transform(F.filter(cells, lambda c: c["n"] == n), lambda c: c["key"])), n)
-                for n in (1, -1)]))
-        out = lambda p: F.transform(p, lambda i: F.struct((-i["n"]).alias("n"), i["key"].alias("key")))
-        peeled = _let(pure, lambda p: F.struct(
-            F.when(F.size(p) == 0, state["cells"]).otherwise(
-                _table(F.concat(state["cells"], _entries(out(p), third)))).alias("cells"),
-            F.concat(state["found"], p).alias("found"), (F.size(p) > 0).alias("going")))
-        return F.when(state["going"] & (F.size(state["cells"]) > 0), peeled).otherwise(state)
-
-    start = F.struct(difference.alias("cells"), F.array().cast(_ITEMS).alias("found"), F.lit(True).alias("going"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step,
-                       lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
-
-
-def fingerprint(digests: Column) -> Column:
-    """All digests of a text as a string: their count, and the cells cell.n.key.check in hexadecimal."""
-    cells = _table(_entries(_signed(digests, 1), F.lit(THIRD)))
-    return F.concat_ws("-", F.size(digests), F.array_join(F.transform(cells, lambda c: F.concat_ws(
-        ".", F.hex(c["cell"]), c["n"], F.hex(c["key"]), F.hex(c["check"]))), ","))
-
-
-def apart(a: Column, b: Column) -> Column:
-    """(n, key) of every digest that only ``a`` (n = 1) or only ``b`` (n = -1) has, peeled from the difference of their tables."""
-    def recovered(c: Column) -> Column:
-        def tried(room: float) -> Column:
-            third = F.greatest(F.lit(THIRD), F.ceil(c["expected"] * room)).cast("int")
-            return _let(third, lambda t: F.when((t == THIRD) | (3 * t <= F.size(c["items"])),
-                                                _peeled(_table(_entries(c["items"], t)), t)))
-        # Also for digests that share all their cells, which no table tells apart.
-        plain = F.concat(_signed(F.array_except(a, b), 1), _signed(F.array_except(b, a), -1))
-        return F.coalesce(*map(tried, ROOM), plain)
-    return _let(F.struct(F.concat(_signed(a, 1), _signed(b, -1)).alias("items"), _expected(a, b).alias("expected")), recovered)
-
-
-def likeness(a: Column, b: Column, differing: Column) -> Column:
-    """Shared part (0 to 1) of all digests of two texts, of which ``differing`` are in one only."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
+def apart(a: Digests, b: Digests, tables_a: Tables, tables_b: Tables) -> tuple[Digests, np.ndarray]:
+    """(digest, sign) of every digest that only text i of ``a`` (1) or only text i of ``b`` (-1) has."""
+    sizes = np.bincount(a.text, minlength=len(tables_a.thirds)) + np.bincount(b.text, minlength=len(tables_a.thirds))
+    found, signs, left = tables_a.minus(tables_b).peel()
+    done = ~np.isin(found.text, left)
+    parts, all_signs = [(found.keys[done], found.text[done])], [signs[done]]
+    for room in ROOM:
+        if not len(left):
+            break
+        thirds = np.maximum(2 * THIRD, np.ceil(sizes[left] * room))
+        found, signs, stuck = Tables(thirds).enter(a.of(left)).minus(Tables(thirds).enter(b.of(left))).peel()
+        done = ~np.isin(found.text, stuck)
+        parts.append((found.keys[done], left[found.text[done]]))
+        all_signs.append(signs[done])
+        left = left[stuck]
+    for i in left:  # digests that share all their cells, which no table tells apart
+        for x, y, sign in ((a, b, 1), (b, a, -1)):
+            own = np.setdiff1d(x.keys[x.text == i], y.keys[y.text == i])
+            parts.append((own, np.full(len(own), i)))
+            all_signs.append(np.full(len(own), sign))
+    return Digests(*(np.concatenate(x) for x in zip(*parts))), np.concatenate(all_signs)
+
+
+def likeness(total: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    """Shared part (0 to 1) of all digests of two texts that have ``total`` digests, ``differing`` of them in one text only."""
+    return np.where(total == 0, 1.0, (total - differing) / np.maximum(total + differing, 1))
+
+
+def stored_likeness(a: str, b: str) -> float | None:
+    """How alike two fingerprints are; None if their texts differ too much for these tables to tell."""
+    tables, total = [], 0
+    for text in (a, b):
+        size, cells = text.split("-")
+        cells = np.frombuffer(base64.b64decode(cells), dtype=_CELL)
+        table = Tables(np.array([THIRD]))
+        table.n[cells["cell"]], table.key[cells["cell"]], table.check[cells["cell"]] = cells["n"], cells["key"], cells["check"]
+        tables.append(table)
+        total += int(size)
+    found, _, left = tables[0].minus(tables[1]).peel()
+    return None if len(left) else float(likeness(np.array(total), np.array(len(found.keys))))
+
+
+def _lists(digests: Digests, rows: int) -> pa.Array:
+    order = np.argsort(digests.text, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(digests.text, minlength=rows))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(digests.keys[order].view(np.int64)))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for lo in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(lo, ROWS)
+            n = batch.num_rows
+            texts, tables, sizes = [], [], []
+            for name in ("own", "other", "next_own"):
+                column = batch.column(name)
+                sizes.append(np.diff(np.asarray(column.offsets)))
+                texts.append(Digests(column.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes[-1])))
+                tables.append(Tables(np.full(n, THIRD)).enter(texts[-1]))
+            changes, sign = apart(texts[0], texts[1], tables[0], tables[1])
+            to_next, _ = apart(texts[0], texts[2], tables[0], tables[2])
+            near = [likeness(sizes[0] + sizes[i], np.bincount(d.text, minlength=n)) for i, d in ((1, changes), (2, to_next))]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "n_chars", "edited_sha256")),
+                 *(pa.array(tables[i].packed(sizes[i]), pa.string()) for i in (0, 1)), *map(pa.array, near),
+                 *(_lists(Digests(changes.keys[sign == s], changes.text[sign == s]), n) for s in (1, -1))],
+                names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+                       "edited_lost", "edited_gained"])
 
 
 def _bucket(doc_id: Column, edges: list[int], parts: int) -> Column:
@@ -184,24 +235,18 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     (likeness to the edited version and to the next document), and the digests
     of the paragraphs that the edit took out (edited_lost) and brought in
     (edited_gained).  Null texts count as empty; two texts without paragraphs
-    are alike.  ``doc_id`` must be unique and not null.
+    are alike.  A null doc_id comes after all others; of rows with equal ids
+    any may come first.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    least = docs.agg(F.min(F.col("doc_id").cast("long"))).first()[0] or 0
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least - 1)).alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("own", paragraphs(F.col("text")))
     paired = with_next(rows, ["text", "own"]).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    own, other, following = F.col("own"), F.col("other"), F.col("next_own")
-    edited = (paired.withColumn("edited", F.concat(
+    edited = paired.withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half)))
-        .select("doc_id", "n_chars", "own", "next_own", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                paragraphs(F.col("edited")).alias("other"))
-        .withColumn("changes", apart(own, other)))
-
-    def side(n: int) -> Column:
-        return F.transform(F.filter("changes", lambda i: i["n"] == n), lambda i: i["key"])
-    return edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"),
-                         fingerprint(other).alias("edited_fingerprint"),
-                         likeness(own, other, F.size("changes")).alias("near_edited"),
-                         _let(F.size(apart(own, following)), lambda n: likeness(own, following, n)).alias("near_next"),
-                         side(1).alias("edited_lost"), side(-1).alias("edited_gained"))
+    found = map_batches(edited.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "own",
+        paragraphs(F.col("edited")).alias("other"), "next_own"), _compare, _RESULT)
+    return found.withColumn("doc_id", F.when(F.col("doc_id") >= least, F.col("doc_id")))
