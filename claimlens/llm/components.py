@@ -2,10 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import stored
+from claimlens.llm.storage import map_batches, stored
+
+#: So many links at most are followed in one task; more are contracted by joins, round after round.
+TASK_LINKS = 500_000
+
+
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, label) of all links of a table, which this one task holds."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for u, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(u), root(v)
+            parent[max(a, b)] = min(a, b)
+    if parent:
+        yield pa.RecordBatch.from_arrays([pa.array(parent, pa.int64()), pa.array(map(root, parent), pa.int64())],
+                                         names=["node", "label"])
 
 
 def least_labels(edges: DataFrame) -> DataFrame:
@@ -18,6 +43,8 @@ def least_labels(edges: DataFrame) -> DataFrame:
     """
     pairs = stored(edges.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
                    .distinct(), "edges")
+    if pairs.count() <= TASK_LINKS:
+        return stored(map_batches(pairs.coalesce(1), _follow, "node long, label long"), "labels")
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))

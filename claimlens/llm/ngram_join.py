@@ -238,13 +238,12 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
         parts = waiting.groupBy("family", "component").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.length("grams")).alias("bytes"),
             F.min(F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")).alias("one"))
+        # The largest and the smallest component of a family differ if it has more than one.
         families = parts.groupBy("family").agg(
             F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.max(F.struct("n", "component", "bytes")).alias("top"),
-            F.count(F.lit(1)).alias("components")).where("components > 1")
-        others = parts.join(families.select("family", "top"), "family").where("component != top.component") \
-                      .groupBy("family").agg(F.min("one").alias("one"))
-        plan = stored(families.join(others, "family").select(
-            "family", F.col("top.component").alias("largest"), F.col("one.doc_id").alias("chosen"),
+            F.min(F.struct("n", "component", "one")).alias("least"), F.count(F.lit(1)).alias("components")).where("components > 1")
+        plan = stored(families.select(
+            "family", F.col("top.component").alias("largest"), F.col("least.one.doc_id").alias("chosen"),
             F.ceil(F.greatest(F.col("bytes") / (2 * TREE_BYTES), F.col("n") / (2 * TREE_SETS))).cast("int").alias("slices"),
             F.least(TREE_BYTES / (F.col("bytes") - F.col("top.bytes")),
                     TREE_SETS / (F.col("n") - F.col("top.n"))).alias("share")), "tree-plan")
@@ -252,7 +251,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
             break
         # All but the largest component take turns as tree members; small families do so in one round.
         unit = (F.xxhash64("doc_id", F.lit(turn)) / F.lit(2.0 ** 64)) + 0.5
-        round_sets = waiting.join(plan, "family").withColumn(
+        round_sets = join_narrow(waiting, plan, "family").withColumn(
             "in_tree", (F.col("component") != F.col("largest"))
             & ((F.col("share") >= 1) | (unit < F.col("share")) | (F.col("doc_id") == F.col("chosen"))))
         own = F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")

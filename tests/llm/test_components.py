@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from claimlens.llm import components
 from claimlens.llm.components import least_labels
 
 
@@ -14,7 +17,9 @@ def _expected(edges):
     return {node: min(members) for node, members in group.items()}
 
 
-def test_labels_are_the_least_reachable_node(spark):
+@pytest.mark.parametrize("task_links", [components.TASK_LINKS, -1])
+def test_labels_are_the_least_reachable_node(spark, task_links, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)  # below zero, all links are contracted by joins
     rng = random.Random(5)
     chain = [(i, i + 1) for i in range(1000, 1060)]
     star = [(2000, 2000 + i) for i in range(1, 50)]
