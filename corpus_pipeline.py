@@ -14,20 +14,31 @@ from claimlens.llm import decontaminate, mixing, ngram_join, sharding, toxicity
 from claimlens.llm.storage import documents, join_narrow, stored
 
 
+#: Columns that a stage adds for its own use; input columns of these names would be taken for them.
+ROW, USES = "_pipeline_row", "_pipeline_uses"
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number of its own for every row: doc_id may be null or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """``docs`` with a number of its own for every row, told by ``ROW``.
+
+    That is the doc_id where no row lacks one or shares it.  Otherwise rows are
+    numbered, and stored so that they keep their numbers.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if ids.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
-def _by_key(keyed: DataFrame) -> DataFrame:
-    """The rows with their row key in place of the doc_id, for operators that tell rows apart by doc_id."""
-    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+def _by_row(keyed: DataFrame, *columns: str) -> DataFrame:
+    """The texts with their row number in place of the doc_id, for operators that tell rows apart by doc_id."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text", *columns)
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents without those whose row key is rejected (as doc_id)."""
-    gone = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected")
-    return join_narrow(keyed, gone, "row_key", "left_anti").drop("row_key")
+    """The documents without those whose row number is rejected (as doc_id)."""
+    gone = stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected")
+    return join_narrow(keyed, gone, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,9 +46,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     keyed = _keyed(docs)
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     # A label holds for one row of its document, so that repeated rows do not count more in training.
-    first = keyed.groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
-    labels = stored(labels.join(first, "doc_id").withColumn("doc_id", F.col("row_key")).drop("row_key"), "keyed-labels")
-    return _without(keyed, toxicity.document_toxicity(_by_key(keyed), labels).where("predicted = 1"))
+    first = keyed.groupBy("doc_id").agg(F.min(ROW).alias(ROW))
+    labels = stored(labels.join(first, "doc_id").withColumn("doc_id", F.col(ROW)).drop(ROW), "row-labels")
+    return _without(keyed, toxicity.document_toxicity(_by_row(keyed), labels).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,29 +57,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Of rows with equal doc_id one stays; a null doc_id comes after all others.
     """
     keyed = _keyed(docs)
-    found = ngram_join.similar_documents(_by_key(keyed), percent=80, words=5).select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    groups = found.join(keyed.select("row_key", "doc_id"), "row_key")
+    found = stored(ngram_join.similar_documents(_by_row(keyed), percent=80, words=5).select(
+        F.col("doc_id").alias(ROW), "component_id"), "near-copies")
+    groups = found.join(keyed.select(ROW, "doc_id"), ROW)
     first = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("stays"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("stays"),
         F.count(F.lit(1)).alias("n")).where("n > 1")
-    return _without(keyed, found.join(first, "component_id").where("row_key != stays").select(F.col("row_key").alias("doc_id")))
+    return _without(keyed, found.join(first, "component_id").where(F.col(ROW) != F.col("stays")).select(F.col(ROW).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     keyed = _keyed(docs)
     items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    return _without(keyed, decontaminate.contaminated_documents(_by_key(keyed), items).where("n_hit > 0"))
+    return _without(keyed, decontaminate.contaminated_documents(_by_row(keyed), items).where("n_hit > 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, those of scarce sources repeated as often as the target weights ask for."""
     keyed = _keyed(docs)
-    more = mixing.mix_sources(_by_key(keyed)).groupBy(F.col("doc_id").alias("row_key")).agg(
-        F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    return join_narrow(keyed, stored(more, "repeats"), "row_key", "left").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.coalesce("uses", F.lit(1)).cast("int"))).alias("use")).drop("use")
+    more = mixing.mix_sources(_by_row(keyed, "source")).groupBy(F.col("doc_id").alias(ROW)).agg(
+        F.count(F.lit(1)).alias(USES)).where(F.col(USES) > 1)
+    uses = F.coalesce(F.col(USES), F.lit(1)).cast("int")
+    return join_narrow(keyed, stored(more, "repeats"), ROW, "left") \
+        .withColumn(USES, F.explode(F.sequence(F.lit(1), uses))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
