@@ -68,9 +68,12 @@ def link_profiles(identities: DataFrame, logs: DataFrame, ledger: DataFrame,
     il = il.select(F.col("i.app_id").alias("i_app_id"), F.col("l.app_id").alias("l_app_id"),
                    "first_name", "last_name", "sin_hash", "is_high_occupancy_risk", "has_identity",
                    "total_log_events", "proxy_used")
-    left_key = F.col("i_app_id") if not merge_orphans else F.coalesce(F.col("i_app_id"), F.col("l_app_id"))
-    il = il.withColumn("__match", left_key)
-    full = il.join(pg, F.col("__match") == F.col("p_app_id"), "full")
+    # Claimants known only from logs keep their own id as key, so that they spread over all tasks; the second
+    # key keeps them from meeting payments unless orphans are merged.
+    meets = F.lit(True) if merge_orphans else F.col("i_app_id").isNotNull()
+    il = il.withColumns({"__match": F.coalesce("i_app_id", "l_app_id"), "__meets": meets})
+    pg = pg.withColumn("__pays", F.lit(True))
+    full = il.join(pg, (F.col("__match") == F.col("p_app_id")) & (F.col("__meets") == F.col("__pays")), "full")
     full = full.withColumn("app_id", F.coalesce(F.col("i_app_id"), F.col("l_app_id"), F.col("p_app_id")))
     return _profile_select(full)
 

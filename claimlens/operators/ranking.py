@@ -55,3 +55,30 @@ def rank_in_order(df: DataFrame, order: Sequence[Column], value: str) -> DataFra
         (F.col("__sum0") + F.sum(F.coalesce(F.col(value).cast(sum_type), zero)).over(running)).alias("running_value"),
     )
     return out
+
+
+def number_in_groups(df: DataFrame, group: str, order: Sequence[Column], previous: str) -> DataFrame:
+    """``df`` with ``seq`` (1, 2, 3 and so on in ``order`` within ``group``) and ``previous_value``.
+
+    ``previous_value`` is the value of column ``previous`` in the row before, null
+    for the first row of a group.  The table is sorted by group and order
+    over all tasks, so a group of any size is spread over as many partitions as
+    it fills; what the partitions before hold of it is added afterwards.
+    Rows with a null group are left out.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = (df.orderBy(F.col(group), *order)
+            .withColumns({"__pid": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()})
+            .checkpoint().where(F.col(group).isNotNull()))
+    pieces = rows.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("n"), F.max_by(previous, "__pos").alias("last"))
+    by_piece = Window.partitionBy(group).orderBy("__pid")
+    carried = pieces.select(
+        group, "__pid", F.sum("n").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+        F.lag("last").over(by_piece).alias("__last")).where("__before IS NOT NULL")
+    # At most one group reaches into a partition from the one before: one row per partition.
+    joined = rows.join(F.broadcast(carried), [group, "__pid"], "left")
+    inside = Window.partitionBy(group, "__pid").orderBy("__pos")
+    place = F.row_number().over(inside)
+    return joined.select(
+        *df.columns, (F.coalesce(F.col("__before"), F.lit(0)) + place).alias("seq"),
+        F.when(place == 1, F.col("__last")).otherwise(F.lag(previous).over(inside)).alias("previous_value"))

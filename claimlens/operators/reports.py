@@ -222,3 +222,37 @@ FROM ids LEFT JOIN i ON ids.app_id = i.app_id LEFT JOIN p ON ids.app_id = p.app_
 LEFT JOIN l ON ids.app_id = l.app_id LEFT JOIN c ON ids.app_id = c.app_id
 WHERE ids.app_id IS NOT NULL
 """
+
+
+def exposure_cube(ledger: DataFrame, current: DataFrame) -> DataFrame:
+    """Payments, claimants and dollars by month, city and merchant category, with every subtotal.
+
+    A column that a subtotal leaves out is null and marked by all_months,
+    all_cities or all_categories; a null that is not marked is a value of its own.
+    Payments are folded per claimant, month and category first, so what
+    the eight groupings repeat is the folded table and not the ledger.
+    """
+    folded = ledger.groupBy("app_id", F.date_format("transaction_at", "yyyy-MM").alias("month"), "merchant_category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    cities = current.select("app_id", "city")
+    marks = {"all_months": "month", "all_cities": "city", "all_categories": "merchant_category"}
+    cube = folded.join(cities, "app_id", "left").cube(*marks.values()).agg(
+        *[(F.grouping(c) == 1).alias(mark) for mark, c in marks.items()], F.sum("n").alias("payments"),
+        F.count_distinct("app_id").alias("claimants"), F.sum("total").cast(DECIMAL_TOTAL).alias("total_amount"))
+    return cube.select(*marks.values(), *marks, "payments", "claimants", "total_amount")
+
+
+def _exposure_cube_sql() -> str:
+    from claimlens.operators.history import IDENTITY_CURRENT_SQL
+    from claimlens.operators.staging import staged_ctes
+    return staged_ctes() + f""",
+identity_current AS ({IDENTITY_CURRENT_SQL}),
+paid AS (SELECT strftime(transaction_at, '%Y-%m') AS month, city, merchant_category, l.app_id, amount
+         FROM stage_ledger l LEFT JOIN identity_current i ON l.app_id = i.app_id)
+SELECT month, city, merchant_category, grouping(month) = 1 AS all_months, grouping(city) = 1 AS all_cities,
+       grouping(merchant_category) = 1 AS all_categories, count(*) AS payments, count(DISTINCT app_id) AS claimants,
+       sum(amount) AS total_amount
+FROM paid GROUP BY CUBE (month, city, merchant_category)"""
+
+
+EXPOSURE_CUBE_SQL = _exposure_cube_sql()

@@ -70,7 +70,7 @@ def stage_identities(raw: DataFrame, t: Thresholds = DEFAULT, keep: tuple[str, .
     base = identity_columns(raw, keep)
     with_sin = join_group_measures(base, ["sin_hash"], [F.count(F.lit(1)).alias("__sin_rows")])
     with_addr = join_group_measures(with_sin, ["street_address", "postal_code"],
-                                    [F.count(F.lit(1)).alias("__addr_rows")])
+                                    [F.count(F.lit(1)).alias("__addr_rows")], counted=base)
     return with_addr.select(
         *IDENTITY_OUTPUT[:13],
         (F.col("__sin_rows") > t.shared_sin_rows).alias("is_duplicate_sin_risk"),

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import detectors, evidence, marts, merchants, reports, rolling, scoring, staging
+from claimlens.operators import cases, detectors, evidence, graph, marts, merchants, reports, rolling, scoring, staging
 from claimlens.plans.layers import Layers, evidence_of, published
+from claimlens.session import checkpoint_root
 
 
 def canonical_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -140,3 +141,20 @@ def merchant_day_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_spend(spark: SparkSession, root: str) -> DataFrame:
     return rolling.rolling_spend(_payments(spark, root))
+
+
+def siu_case_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Investigation packages; the table of their members is published beside them."""
+    lay = Layers(spark, root)
+    checkpoint_root(spark)
+    found = evidence_of(lay).checkpoint()
+    scores = evidence.evidence_scores(found)
+    referrals = evidence.referral_flags(found, scores)
+    members = published(spark, root, cases.package_members(
+        referrals, graph.identity_rings(lay.identities), graph.device_rings(lay.logs)), "siu_case_package_members", "GOLD")
+    return published(spark, root, cases.case_packages(members, referrals, scores, lay.raw.siu_cases), "siu_case_packages", "GOLD")
+
+
+def preventable_loss(spark: SparkSession, root: str) -> DataFrame:
+    raw = Layers(spark, root).raw
+    return cases.preventable_loss(staging.ledger_columns(raw.ledger), staging.stage_logs(raw.web_logs), raw.siu_cases)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import history as hist
-from claimlens.operators import star
+from claimlens.operators import reports, staging, star, timeline
 from claimlens.plans.layers import Layers, published
 from claimlens.session import run_folder
 from claimlens.sources import bronze
@@ -77,3 +77,13 @@ def device_dim(spark: SparkSession, root: str) -> DataFrame:
 def date_dim(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     return star.date_dim(lay.ledger, lay.logs)
+
+
+def claimant_timeline(spark: SparkSession, root: str) -> DataFrame:
+    raw = Layers(spark, root).raw
+    return timeline.claimant_timeline(snapshot_history(spark, root), staging.ledger_columns(raw.ledger),
+                                      staging.stage_logs(raw.web_logs), raw.siu_cases)
+
+
+def exposure_cube(spark: SparkSession, root: str) -> DataFrame:
+    return reports.exposure_cube(staging.ledger_columns(Layers(spark, root).raw.ledger), identity_current(spark, root))

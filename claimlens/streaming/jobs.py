@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.config import DEFAULT, DEFAULT_AS_OF, SCRIPTED_BROWSERS, Thresholds
+from claimlens.config import DEFAULT, DEFAULT_AS_OF, Thresholds
 from claimlens.functions import hour_start
 from claimlens.operators import detectors, marts, scoring, staging
 from claimlens.sources.bronze import mark_lines
@@ -221,11 +221,6 @@ BOT_LOOK_BACK = "24 hours"
 _FLAG = "bot_sessions bigint, last_bot_at timestamp_ntz, last_bot_ip string"
 
 
-def is_bot_line() -> Column:
-    """Whether a staged log row came through a proxy or from a scripted client."""
-    return F.coalesce(F.col("is_proxy"), F.lit(False)) | F.coalesce(F.col("browser").isin(*SCRIPTED_BROWSERS), F.lit(False))
-
-
 def _bot_flags(moments: DataFrame, lines: DataFrame) -> DataFrame:
     """(app_id, transaction_at) with at least one bot line in the 24 hours before, and what these lines tell.
 
@@ -264,7 +259,7 @@ def stream_bot_payments(spark: SparkSession, payments: DataFrame, lines: DataFra
         write_batch(new_payments.select("transaction_id", "app_id", "transaction_at", "amount"), paid, batch_id)
         # Stored before they are filtered: a filter on parsed fields would parse every line once more.
         new_lines = parse_arrivals(batch.where("line IS NOT NULL").select("line.*"))
-        write_batch(new_lines.select("app_id", "event_timestamp", "session_id", "ip_address", is_bot_line().alias("is_bot")),
+        write_batch(new_lines.select("app_id", "event_timestamp", "session_id", "ip_address", detectors.is_bot_line().alias("is_bot")),
                     seen, batch_id)
 
         timed = read_batches(spark, paid, pay_schema).where(F.col("transaction_at").isNotNull())
