@@ -102,7 +102,12 @@ def fraud_exposure_attributed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_provider_key_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(Layers(spark, root).provider_status, "provider_key")
+    """Provider keys held by several rows; their number is logged, and zero passes."""
+    found = published(spark, root, quality.check_unique(Layers(spark, root).provider_status, "provider_key"),
+                      "check_provider_key_unique", "DATA_TESTS")
+    failed = quality.failures(found)
+    log.log(logging.WARNING if failed else logging.INFO, "check_provider_key_unique: %d failures", failed)
+    return found
 
 
 def check_provider_key_not_null(spark: SparkSession, root: str) -> DataFrame:
