@@ -26,6 +26,8 @@ from claimlens.session import run_folder
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
+#: Archives that one task reads back, one after the other, where there are more than task slots.
+ARCHIVES_PER_TASK = 16
 #: Magic number of the skippable frame that holds a WARC file's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 #: First bytes of a trained dictionary; raw content has others.
@@ -35,6 +37,12 @@ _RECORD = "urn:page:"
 _ROWS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path of a folder named as in Spark, where S3 is also called s3a or s3n."""
+    scheme, colon, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(f"s3{colon}{rest}" if scheme in ("s3a", "s3n") else folder)
+
+
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -110,7 +118,7 @@ def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _write(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _open(folder)
         records: list[bytes] = []
         size = 0
 
@@ -141,7 +149,7 @@ def _read(folder: str):
         return int(value.strip("<>").removeprefix(_RECORD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _open(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows = []
@@ -179,8 +187,14 @@ def archive_pages(pages: DataFrame, folder: str, revisit_from: int = 0, date: st
 
 
 def read_pages(archives: DataFrame, folder: str) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record, payloads verified."""
-    files = archives.select("archive").repartition("archive")
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every record, payloads verified.
+
+    The names are few and short, so Spark would merge them into one partition.
+    Their number sets the partitions, and ranges of names share them out evenly.
+    """
+    count, slots = archives.count(), archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, slots), -(-count // ARCHIVES_PER_TASK))
+    files = archives.select("archive").repartitionByRange(tasks, "archive")
     return map_batches(files, _read(folder), _ROWS)
 
 
