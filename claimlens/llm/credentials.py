@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import stored
+from claimlens.llm.storage import by_row, stored
 
 #: Weak candidates and their complements may be this many characters apart.
 SCOPE = 200
@@ -83,9 +83,14 @@ def document_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     Columns: doc_id, n_assign, n_access, n_hex, base_sha256 (of the strong
     spans), spans.  Spans are written kind:start:end, by start and then kind,
-    with commas between.  Null and empty texts have none.
+    with commas between.  Null and empty texts have none.  Rows with a null or
+    repeated doc_id count as documents of their own.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return by_row(texts, lambda rows: _secrets(rows, scope))
+
+
+def _secrets(texts: DataFrame, scope: int) -> DataFrame:
     spans = stored(find_spans(texts), "secret-spans")
     strong = spans.where(F.col("kind").isin([k for k, *_ in STRONG]))
     order = F.element_at(F.create_map(*[F.lit(x) for pair in _ORDER.items() for x in pair]), F.col("kind"))

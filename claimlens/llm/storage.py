@@ -45,6 +45,22 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner",
     return wide.join(F.broadcast(narrow) if small else narrow, on, how)
 
 
+def by_row(texts: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(texts)``, one result row per row of ``texts`` (doc_id, text) also where a doc_id is null or repeated.
+
+    ``step`` tells rows apart by doc_id.  Where ids don't do that, it gets the
+    stored rows under numbers of their own, and the ids are put back afterwards.
+    """
+    unclear = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return step(texts)
+    numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    found = step(numbered.select(F.col("row").alias("doc_id"), "text"))
+    names = numbered.select("row", F.col("doc_id").alias("id"))
+    return found.withColumnRenamed("doc_id", "row").join(names, "row").select(
+        F.col("id").alias("doc_id"), *[c for c in found.columns if c != "doc_id"])
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package's source to the executors, once per Spark application."""
     context = spark.sparkContext

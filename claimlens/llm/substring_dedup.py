@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import join_narrow, map_batches, stored
+from claimlens.llm.storage import by_row, join_narrow, map_batches, stored
 from claimlens.llm.words import NON_SPACE, Words, column_words, windows
 
 GRAM = 6
@@ -148,9 +148,14 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     starts anywhere else, in this document or another; every copy goes.
     Windows are judged on the given texts, not on what is left.  ``kept`` holds
     the other words joined by one space.  Words are parted by white space and
-    compared as they are; null and empty texts have none.
+    compared as they are; null and empty texts have none.  Rows with a null or
+    repeated doc_id count as documents of their own.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return by_row(texts, lambda rows: _without_repeated(rows, size))
+
+
+def _without_repeated(texts: DataFrame, size: int) -> DataFrame:
     runs = stored(repeated_windows(texts, size).groupBy("doc_id")
                   .agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeated-runs")
     return map_batches(join_narrow(texts, runs, "doc_id", "left", items="runs").select("doc_id", "text", "runs"),
