@@ -8,7 +8,9 @@ which documents hang together, without pairing up the members of a group:
 2. At most ``slack`` grams of a set may be missing from a linked partner.  So
    a set whose shared grams (in a fixed quarter of hash space) are too few has
    no partner, and two linked sets share one of their rarest few grams.  Sets
-   that hang together by such grams form a family.
+   that hang together by such grams form a family.  Families too large for one
+   round are formed anew by the rarest of all their grams, which common
+   passages are not among.
 3. Inside a family, member sets are stored in a prefix tree and every set
    walks down it: overlap is counted once for a shared path, and a subtree is
    left as soon as the lengths that remain cannot reach the similarity.
@@ -229,6 +231,31 @@ def _families(packed: DataFrame, percent: int) -> DataFrame:
     return least_labels(edges).select(F.col("node").alias("doc_id"), F.col("label").alias("family"))
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed sets as lists of all their grams to look for partners by."""
+    for batch in batches:
+        sets = [np.frombuffer(packed.as_py(), dtype=np.uint64) | np.uint64(1) for packed in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
+                                         names=["doc_id", "n_shingles", "probe"])
+
+
+def _parted(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (doc_id, grams, family) with large families parted, and without sets that turn out to have no partner.
+
+    A quarter of the grams tells partners from others only roughly: one common
+    passage is enough to tie thousands of sets.  Among all grams of a set its
+    rarest few are much rarer, and linked sets share one of those as well.
+    """
+    large = stored(sets.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("grams")).alias("bytes"))
+                   .where((F.col("n") > TREE_SETS) | (F.col("bytes") > TREE_BYTES)).select("family"), "large-families")
+    if large.isEmpty():
+        return sets
+    crowded = join_narrow(sets, large, "family").select("doc_id", "grams")
+    parts = stored(_families(map_batches(crowded, _unpack, "doc_id long, n_shingles long, probe array<long>"), percent),
+                   "parted-families")
+    return join_narrow(sets, large, "family", "left_anti").unionByName(join_narrow(crowded, parts, "doc_id"))
+
+
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) of all sets (family, doc_id, grams) that link with others of their family; label is the least id."""
     waiting = sets.withColumn("component", F.col("doc_id"))
@@ -319,7 +346,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     families = _families(join_narrow(probes, hopeful, "doc_id"), percent)
     families = stored(families, "gram-families")
     sets = map_batches(join_narrow(texts, families.select("doc_id"), "doc_id"), _pack(words), "doc_id long, grams binary")
-    labels = _components(stored(sets.join(families, "doc_id"), "family-sets"), percent)
+    labels = _components(_parted(stored(join_narrow(sets, families, "doc_id"), "family-sets"), percent), percent)
 
     # Copies of one set hang on its first document.
     copies = described.join(classes.where("copies > 1").select("key_a", "key_b", "first_id"), ["key_a", "key_b"]) \
