@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import Window
@@ -53,3 +54,22 @@ def test_staged_log_stream_resumes_after_new_files(spark):
     want = staging.stage_logs(raw, keep=("file_name", "line_no", "received_at")).where(F.col("log_json").isNotNull())
     cols = list(live.STAGED_LOG_COLUMNS)
     assert spark_rows(staged, cols) == spark_rows(want, cols)
+
+
+def test_log_lines_are_never_held_in_memory(spark, tmp_path, monkeypatch):
+    # Made-up log lines, one of them broken on purpose.
+    at = dt.datetime(2026, 1, 5)
+    lines = spark.createDataFrame([("f", 1, at, '{"app_id": "A"}'), ("f", 2, at, '{"app_id": "B'), ("f", 3, at, '{"app_id": "C"} ] {}')],
+                                  "file_name string, line_no bigint, received_at timestamp_ntz, value string")
+    lines.write.parquet(f"{tmp_path}/arrived")
+
+    def refuse(*_):
+        raise AssertionError("a task's lines would take many times their size")
+
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    staged, kept_out = live.stream_stage_logs(spark, log_stream(spark, f"{tmp_path}/arrived"), f"{tmp_path}/stream")
+    landed = bronze.land_web_logs(lines, f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
+    assert [(r.line_no, r.app_id) for r in staged.collect()] == [(1, "A")]
+    assert sorted((r.line_no, r.is_valid_json) for r in landed.collect()) == [(1, True), (2, False), (3, False)]
+    for table in (kept_out, bronze.read_quarantine(spark, f"{tmp_path}/bronze", f"{tmp_path}/quarantine")):
+        assert sorted((r.line_no, r.reason) for r in table.collect()) == [(2, "UNPARSABLE"), (3, "UNPARSABLE")]
