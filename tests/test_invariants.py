@@ -63,3 +63,9 @@ def test_hour_buckets_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert outs[0] == outs[2] and outs[1] == outs[3]
+
+
+def test_jobs_store_typed_log_columns_without_the_parsed_lines(spark):
+    lay = Layers(spark, data_root("sf0.001"))
+    assert lay.logs.columns == [c for c in lay.parsed_logs.columns if c != "log_json"]
+    assert lay.logs.exceptAll(lay.parsed_logs.drop("log_json")).isEmpty() and lay.logs.count() == lay.parsed_logs.count()
