@@ -20,3 +20,9 @@ def test_unclear_lines_keep_their_meaning(spark):
     lines = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, value string")
     rows = stage_logs(lines, keep=("i", "value")).withColumn("valid", is_json_object(F.col("value"))).orderBy("i").collect()
     assert [(r.value, r.valid, r.app_id, r.response_code) for r in rows] == cases
+
+
+def test_all_fields_are_found_in_one_pass(spark):
+    lines = spark.createDataFrame([('{"app_id": "A"}',)], "value string")
+    plan = stage_logs(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(log_json") == 1
