@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import is_json_object
 from claimlens.operators.staging import stage_logs
+from claimlens.streaming.jobs import valid_arrivals
 
 
 def test_unclear_lines_keep_their_meaning(spark):
@@ -26,3 +27,12 @@ def test_all_fields_are_found_in_one_pass(spark):
     lines = spark.createDataFrame([('{"app_id": "A"}',)], "value string")
     plan = stage_logs(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("try_variant_get(log_json") == 1
+
+
+def test_arriving_lines_are_parsed_once(spark):
+    # Lines made up for this test; the second is broken and the third came without a number.
+    lines = spark.createDataFrame([("f", 1, '{"app_id": "A"}'), ("f", 2, '{"app_id": '), ("f", None, '{"app_id": "C"}')],
+                                  "file_name string, line_no bigint, value string").selectExpr("*", "cast(null AS timestamp_ntz) AS received_at")
+    found = valid_arrivals(lines)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+    assert sorted(r.app_id for r in found.collect()) == ["A", "C"]
