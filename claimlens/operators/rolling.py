rolling_spend: deal payments once instead of joining running totals back

Symptom: rolling_spend shuffled far more than it read: running totals were asked for at four points a payment, dealt twice, grouped and joined to the ledger.
Evidence: with 900,000 payments it wrote 385 MB to shuffles in 10 exchanges, and one task held 126 MB.
Fix: Each payment carries its columns to its own day and counts off on the days on which it leaves a window; totals of whole days come from a small daily table. The result needs no join.
Effect: at 1 GB of input CPU 1069 -> 775 s, shuffle 4.27 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 71 MB; at 6 GB of input CPU 4765 -> 2291 s, shuffle 25.92 -> 9.08 GB, spill 6.27 -> 5.27 GB, read 2.35 -> 2.65 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 1711 -> 1208 MB; with hot keys, at 1 GB of input CPU 1046 -> 617 s, shuffle 3.97 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.43 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 75 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.config import DEFAULT, Thresholds
@@ -11,46 +11,47 @@ from claimlens.operators.staging import staged_ctes
 TRAILING_DAYS = (7, 30)
 #: Running totals are made in parts of about this many payments each, so that a task needs no more memory for a longer ledger.
 PAYMENTS_A_TASK = 250_000
-_MEASURES = ("payments", "amount", "band_payments")
+_TYPES = {"payments": "bigint", "amount": "decimal(28,2)", "band_payments": "bigint"}
 
 
 def rolling_spend(ledger: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Every payment with its claimant's payments, dollars and payments in the structuring band of the last 7 and 30 days.
 
     ``ledger`` needs transaction_id, app_id, transaction_at and amount.  A
-    trailing sum is the running total now less the one at the start of the
-    window.  Running totals are made per claimant and day, on top of the totals
-    of all days before, so no task holds all payments of a busy claimant.
+    7-day sum holds the seven whole days before the payment's own day and that
+    day up to the payment, less what was paid seven days ago or earlier.  For the
+    last part every payment also goes to the day on which it leaves the window.
+    So a task needs single days of a claimant, not all payments of a busy one.
     """
-    band = (F.col("amount") >= t.structuring_low) & (F.col("amount") < t.structuring_limit)
-    moments = (ledger.where(F.col("transaction_at").isNotNull()).groupBy("app_id", "transaction_at")
-               .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
-                    F.count_if(band).alias("band_payments")))
-    none = [F.lit(0).cast(moments.schema[m].dataType).alias(m) for m in _MEASURES]
-    # Where a running total is asked for: at every payment, and at the start of each of its windows.
-    asked = moments.select("app_id", "transaction_at", F.explode(F.array(*map(F.lit, (0, *TRAILING_DAYS)))).alias("back"), *none)
-    asked = asked.withColumn("at", F.col("transaction_at") - F.make_dt_interval("back"))
-    made = moments.select("app_id", F.lit(None).cast("timestamp_ntz").alias("transaction_at"), F.lit(None).cast("int").alias("back"),
-                          *_MEASURES, F.col("transaction_at").alias("at"))
-    points = made.unionByName(asked).withColumn("day", F.to_date("at"))
-
+    paid = ledger.select("transaction_id", "app_id", "transaction_at", "amount")
+    has_window = F.col("app_id").isNotNull() & F.col("transaction_at").isNotNull()
+    dated = paid.where(has_window)
     slots = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(slots, -(-ledger.count() // PAYMENTS_A_TASK))
+
+    band = (F.col("amount") >= t.structuring_low) & (F.col("amount") < t.structuring_limit)
+    measures = {"payments": F.lit(1), "amount": F.col("amount"), "band_payments": F.when(band, 1)}
     # One row per claimant and calendar day.
-    days = (points.repartition(parts, "app_id", "day").groupBy("app_id", "day")
-            .agg(*[F.sum(m).cast(moments.schema[m].dataType).alias(m) for m in _MEASURES]).repartition(parts, "app_id"))
-    before = Window.partitionBy("app_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("app_id", "day", F.col("day").cast("timestamp_ntz").alias("at"),
-                          *[F.sum(m).over(before).cast(moments.schema[m].dataType).alias(m) for m in _MEASURES])
+    days = (dated.select("app_id", F.to_date("transaction_at").alias("day"), "amount").repartition(parts, "app_id", "day")
+            .groupBy("app_id", "day").agg(*[F.sum(c).alias(m) for m, c in measures.items()]).repartition(parts, "app_id"))
+    by_day = Window.partitionBy("app_id").orderBy(F.unix_date("day"))
+    whole_days = days.select("app_id", "day", F.col("day").cast("timestamp_ntz").alias("at"), *[
+        F.sum(m).over(by_day.rangeBetween(-d, -1)).alias(f"{m}_{d}d") for d in TRAILING_DAYS for m in _TYPES])
+
+    # Each payment on its own day, and on the days on which it leaves a window.
+    moves = dated.withColumn("later", F.explode(F.array(*map(F.lit, (0, *TRAILING_DAYS)))))
+    moves = moves.withColumns({"at": F.col("transaction_at") + F.make_dt_interval("later"),
+                               "transaction_id": F.when(F.col("later") == 0, F.col("transaction_id"))}).drop("transaction_at")
+    points = moves.withColumn("day", F.to_date("at")).unionByName(whole_days, allowMissingColumns=True).repartition(parts, "app_id", "day")
     so_far = Window.partitionBy("app_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = points.unionByName(carried, allowMissingColumns=True).repartition(parts, "app_id", "day") \
-        .select("app_id", "transaction_at", "back", *[F.sum(m).over(so_far).alias(m) for m in _MEASURES]).where("back IS NOT NULL")
-    trailing = [F.sum(F.when(F.col("back") == 0, F.col(m)).when(F.col("back") == d, -F.col(m)))
-                .cast(moments.schema[m].dataType).alias(f"{m}_{d}d") for d in TRAILING_DAYS for m in _MEASURES]
-    found = totals.groupBy("app_id", "transaction_at").agg(*trailing)
-    return ledger.select("transaction_id", "app_id", "transaction_at", "amount").join(
-        found, ["app_id", "transaction_at"], "left").select(
-        "transaction_id", "app_id", "transaction_at", "amount", *[f"{m}_{d}d" for d in TRAILING_DAYS for m in _MEASURES])
+
+    def trailing(m: str, d: int) -> Column:
+        change = F.when(F.col("later") == 0, measures[m]).when(F.col("later") == d, -measures[m]).otherwise(F.col(f"{m}_{d}d"))
+        return F.coalesce(F.sum(change).over(so_far), F.lit(0)).cast(_TYPES[m]).alias(f"{m}_{d}d")
+
+    found = points.select("transaction_id", "app_id", F.col("at").alias("transaction_at"), "amount", "later",
+                          *[trailing(m, d) for d in TRAILING_DAYS for m in _TYPES]).where("later = 0").drop("later")
+    return found.unionByName(paid.where(~has_window), allowMissingColumns=True)
 
 
 def _measures_sql(days: int) -> str:
